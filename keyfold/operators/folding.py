@@ -63,21 +63,13 @@ def segmented_fold(
     without a non-null value get null.
     """
     ks = _keys(keys)
-    counts = [segments] if isinstance(segments, int) else list(segments)
     v = F.col(value)
     values = df.where(v.isNotNull()).select(*ks, value, *order_by)
     ranked = ordered_positions(
         values, order_by=[*order_by, value], partition_by=ks, position="_i", group_size="_m"
     )
-    per_segment = (
-        ranked.withColumn("segments", F.explode(F.array(*[F.lit(p) for p in counts])))
-        .withColumn("_seg", segment_index(F.col("_i"), F.col("_m"), F.col("segments")))
-        .groupBy(*ks, "segments", "_seg")
-        .agg(_fold(F.min_by(v, F.col("_i")), F.sum(v.cast(EXACT))).alias("_r"))
-    )
-    folded = per_segment.groupBy(*ks, "segments").agg(
-        _fold(F.min_by(F.col("_r"), F.col("_seg")), F.sum("_r")).cast("bigint").alias(output)
-    )
+    folded = fold_positioned(ranked, ks, value, "_i", "_m", segments, output)
+    counts = [segments] if isinstance(segments, int) else list(segments)
     all_keys = _with_counts(df.select(*ks).distinct(), counts)
     # Rename the fold side so the self-join on the key columns is unambiguous.
     renamed = folded.select(
@@ -92,6 +84,38 @@ def segmented_fold(
     return out.drop("segments") if isinstance(segments, int) else out
 
 
+def fold_positioned(
+    ranked: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    position: str,
+    size: str,
+    segments: int | Sequence[int] | str,
+    output: str = "result",
+) -> DataFrame:
+    """Segmented subtraction fold of rows that already carry their 1-based
+    ``position`` and their group's ``size`` (a range, a numbered list).
+
+    ``segments`` is a count, a list of counts, or the name of a column
+    holding each row's count. The result has ``(keys..., segments, output)``
+    for every group and count with values.
+    """
+    v = F.col(value)
+    if isinstance(segments, str):
+        with_counts = ranked.withColumn("segments", F.col(segments))
+    else:
+        counts = [segments] if isinstance(segments, int) else list(segments)
+        with_counts = ranked.withColumn("segments", F.explode(F.array(*[F.lit(p) for p in counts])))
+    per_segment = (
+        with_counts.withColumn("_seg", segment_index(F.col(position), F.col(size), F.col("segments")))
+        .groupBy(*keys, "segments", "_seg")
+        .agg(_fold(F.min_by(v, F.col(position)), F.sum(v.cast(EXACT))).alias("_r"))
+    )
+    return per_segment.groupBy(*keys, "segments").agg(
+        _fold(F.min_by(F.col("_r"), F.col("_seg")), F.sum("_r")).cast("bigint").alias(output)
+    )
+
+
 def _with_counts(keys_df: DataFrame, counts: Sequence[int]) -> DataFrame:
     return keys_df.withColumn("segments", F.explode(F.array(*[F.lit(p) for p in counts])))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import spelling, text
+from keyfold.functions.text import split_words_py
 from keyfold.functions import pyfuncs
 from keyfold.operators import approx, folding, frequency, mapping, records, reducing, words
 from keyfold.operators.ranking import ordered_positions
@@ -488,7 +489,7 @@ def python_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every line keyed by document, split by a user Python function."""
 
     def split_line(doc, line):
-        return [(doc, w) for w in text.split_words_py(line)]
+        return [(doc, w) for w in split_words_py(line)]
 
     return pyfuncs.python_flat_map(_lines(spark, folder), split_line, ["doc", "text"], "doc string, word string")
 

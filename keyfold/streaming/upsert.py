@@ -1,0 +1,52 @@
+"""A keyed result table kept current by a streaming query.
+
+Each micro-batch of an ``update``-mode aggregation carries the full current
+row of every key it changed. ``foreachBatch`` writes those rows into the
+batch's own folder ``<table>/epoch=<id>``, replacing that folder if the
+batch is re-run after a failure, so a retry never adds rows twice. The
+current table is the newest row of each key across epochs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def epoch_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each batch under its epoch id."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/epoch={epoch_id}")
+
+    return write
+
+
+def current(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Newest stored row per key (null keys form one group)."""
+    stored = spark.read.parquet(table)
+    newest = F.max_by(F.struct(*[F.col(c) for c in columns]), "epoch").alias("_row")
+    return stored.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
+def run_available(
+    updates: DataFrame, table: str, checkpoint: str, output_mode: str = "update"
+) -> StreamingQuery:
+    """Process everything available now into ``table`` and stop.
+
+    The checkpoint records processed input files and operator state; a
+    restart with the same checkpoint continues after the last committed
+    batch without reading a file twice.
+    """
+    query = (
+        updates.writeStream.outputMode(output_mode)
+        .foreachBatch(epoch_writer(table))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
