@@ -53,7 +53,14 @@ def length(s: Column) -> Column:
     return F.char_length(s)
 
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (null stays null), in Arrow batches."""
+def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
+
+
+def nfc(s: Column) -> Column:
+    """Unicode NFC form of each string (null stays null), in Arrow batches.
+
+    The UDF object is made per call so that this module holds no Spark
+    objects and can be shipped inside user functions.
+    """
+    return F.pandas_udf(_nfc_batch, T.StringType())(s)

@@ -75,8 +75,12 @@ def project_values(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def drop_rows(df: DataFrame, keep_when: Column) -> DataFrame:
-    """Rows for which ``keep_when`` is true; null counts as false."""
-    return df.where(F.coalesce(keep_when, F.lit(False)))
+    """Rows for which ``keep_when`` is true; null counts as false.
+
+    A plain filter, so Catalyst can derive null checks and push them into
+    the scan.
+    """
+    return df.where(keep_when)
 
 
 def distinct_pairs(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

@@ -625,3 +625,145 @@ def ingest_text_lines(spark: SparkSession, folder: str, out: str | None = None)
 
 
 INGEST_TEXT_LINES_SQL = "SELECT DISTINCT * FROM text_lines WHERE text IS NOT NULL"
+
+
+# ---------------------------------------------------------------- SQL statements of more results
+
+_WS = text.WHITE_SPACE_CLASS + "+"
+_LINE_WORDS = f"regexp_split_to_array(text, '{_WS}')"
+
+FLAT_MAP_SQL = f"""
+SELECT doc, word FROM (SELECT doc, unnest({_LINE_WORDS}) AS word FROM text_lines) WHERE word <> ''
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({_LINE_WORDS}) AS word FROM (SELECT DISTINCT * FROM text_lines))
+WHERE word <> '' GROUP BY word
+"""
+
+DOC_WORD_TOTALS_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM text_lines),
+w AS (SELECT doc, word FROM (SELECT doc, unnest({_LINE_WORDS}) AS word FROM l) WHERE word <> ''),
+c AS (SELECT doc, count(*) AS words, count(DISTINCT word) AS distinct_words FROM w GROUP BY doc)
+SELECT d.doc, d.lines, coalesce(c.words, 0) AS words, coalesce(c.distinct_words, 0) AS distinct_words
+FROM (SELECT doc, count(*) AS lines FROM l GROUP BY doc) d LEFT JOIN c USING (doc)
+"""
+
+SORT_PAIRS_SQL = """
+SELECT row_number() OVER (ORDER BY key NULLS FIRST, value NULLS FIRST, word_id) AS position, key, value, word_id
+FROM (SELECT substring(word, 1, 1) AS key, word AS value, word_id FROM words)
+"""
+
+LAST_CHARACTERS_SQL = """
+SELECT row_number() OVER (ORDER BY last_char) AS position, CAST(1 AS BIGINT) AS key, last_char
+FROM (SELECT substring(word, length(word), 1) AS last_char FROM words WHERE length(word) > 0)
+"""
+
+REDUCER_ORDER_AUDIT_SQL = """
+WITH u AS (SELECT DISTINCT * FROM keyed_pairs WHERE value IS NOT NULL),
+s AS (SELECT key, sum(value) AS s, max(value) AS mx, arg_min(value, (ord, value)) AS f,
+             arg_max(value, (ord, value)) AS l FROM u GROUP BY key)
+SELECT key, reducer, CAST(forward AS BIGINT) AS forward, CAST(backward AS BIGINT) AS backward,
+       forward IS NOT DISTINCT FROM backward AS stable
+FROM s, LATERAL (VALUES ('sum', s, s), ('max', mx, mx), ('subtract', 2 * f - s, 2 * l - s),
+                        ('first', f, l), ('last', l, f)) r(reducer, forward, backward)
+"""
+
+HOT_KEY_SUBTRACT_FOLD_SQL = """
+WITH v AS (SELECT n, row_number() OVER (ORDER BY num_id) AS i, count(*) OVER () AS m
+           FROM (SELECT DISTINCT * FROM numbers) WHERE n IS NOT NULL),
+p AS (SELECT unnest([1, 2, 4, 8, 16]) AS partitions),
+s AS (SELECT partitions, (i * partitions - 1) // m AS seg, 2 * arg_min(n, i) - sum(n) AS r
+      FROM v, p GROUP BY partitions, seg)
+SELECT CAST(partitions AS INTEGER) AS partitions, CAST(2 * arg_min(r, seg) - sum(r) AS BIGINT) AS result
+FROM s GROUP BY partitions
+"""
+
+
+def _values_sql(pairs) -> str:
+    return ", ".join(f"({i}, '{w}')" for i, w in pairs)
+
+
+def _spelled_sql(source: str, value: str, clamp: bool = False) -> str:
+    """CTEs ``src`` (source rows numbered by ``rid``) and ``spelled`` (rid,
+    name): an SQL speller of its own, from the word lists of 0-19, the tens
+    and the scale words."""
+    ones = _values_sql(enumerate(spelling.ONES))
+    tens = _values_sql((i, w) for i, w in enumerate(spelling.TENS) if w)
+    scales = _values_sql(enumerate(spelling.SCALES))
+    v = f"CASE WHEN {value} > 1000000 THEN 999000 + {value} % 1000 ELSE {value} END" if clamp else value
+    return f"""
+ones(i, w) AS (VALUES {ones}),
+tens(i, w) AS (VALUES {tens}),
+scales(p, w) AS (VALUES {scales}),
+names AS (
+  SELECT r.range AS b, concat_ws(' ',
+      CASE WHEN r.range >= 100 THEN h.w || ' hundred' END,
+      CASE WHEN r.range >= 100 AND r.range % 100 > 0 THEN 'and' END,
+      CASE WHEN r.range % 100 BETWEEN 1 AND 19 THEN lo.w
+           WHEN r.range % 100 >= 20 THEN t.w || CASE WHEN r.range % 10 > 0 THEN ' ' || u.w ELSE '' END END) AS name
+  FROM range(1, 1000) r
+  LEFT JOIN ones h ON h.i = r.range // 100
+  LEFT JOIN ones lo ON lo.i = r.range % 100
+  LEFT JOIN tens t ON t.i = (r.range % 100) // 10
+  LEFT JOIN ones u ON u.i = r.range % 10),
+src AS (SELECT row_number() OVER () AS rid, *, ({v})::HUGEINT AS _v FROM ({source})),
+parts AS (
+  SELECT src.rid, s.p, names.name || CASE WHEN s.w <> '' THEN ' ' || s.w ELSE '' END AS piece
+  FROM src, scales s, names
+  WHERE src._v IS NOT NULL AND names.b = (abs(src._v) // (1000::HUGEINT ** s.p)::HUGEINT) % 1000),
+spelled AS (
+  SELECT src.rid, CASE WHEN src._v IS NULL THEN NULL WHEN src._v = 0 THEN 'zero'
+                       ELSE (CASE WHEN src._v < 0 THEN 'minus ' ELSE '' END)
+                            || string_agg(parts.piece, ' ' ORDER BY parts.p DESC) END AS name
+  FROM src LEFT JOIN parts ON parts.rid = src.rid GROUP BY src.rid, src._v)
+"""
+
+
+def _letter_counts_sql(source: str, value: str, by: str = "", clamp: bool = False) -> str:
+    group = f"{by}, " if by else ""
+    return f"""
+WITH {_spelled_sql(source, value, clamp)},
+letters AS (
+  SELECT {group}c AS symbol, count(*) AS count
+  FROM (SELECT {"src." + by + ", " if by else ""}unnest(string_split(regexp_replace(spelled.name, '[^a-z]', '', 'g'), '')) AS c
+        FROM spelled JOIN src USING (rid) WHERE spelled.name IS NOT NULL)
+  WHERE c <> '' GROUP BY {group}c)
+"""
+
+
+LETTER_FREQUENCY_SQL = _letter_counts_sql("SELECT * FROM numbers", "n") + "SELECT symbol, count FROM letters"
+
+LETTER_EXTREMES_SQL = _letter_counts_sql("SELECT * FROM numbers", "n") + """
+SELECT arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
+       arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
+FROM letters HAVING count(*) > 0
+"""
+
+LETTER_EXTREMES_BY_KEY_SQL = _letter_counts_sql("SELECT DISTINCT * FROM keyed_pairs", "value", by="key") + """
+SELECT key, arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
+       arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
+FROM letters GROUP BY key
+"""
+
+DIGIT_EXTREMES_BY_KEY_SQL = """
+WITH f AS (
+  SELECT key, c AS symbol, count(*) AS count
+  FROM (SELECT key, unnest(string_split(CAST(abs(value::HUGEINT) AS VARCHAR), '')) AS c
+        FROM (SELECT DISTINCT * FROM keyed_pairs) WHERE value IS NOT NULL)
+  GROUP BY key, c)
+SELECT key, arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
+       arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
+FROM f GROUP BY key
+"""
+
+SPELL_NUMBERS_SQL = f"""
+WITH {_spelled_sql("SELECT * FROM numbers", "n")}
+SELECT src.num_id, src.n, spelled.name FROM src JOIN spelled USING (rid)
+"""
+
+SPELL_NUMBERS_CLAMPED_SQL = f"""
+WITH {_spelled_sql("SELECT * FROM numbers", "n", clamp=True)}
+SELECT src.num_id, src.n, spelled.name FROM src JOIN spelled USING (rid)
+"""

@@ -19,11 +19,6 @@ from keyfold.session import fresh_folder
 from keyfold.sources.tables import SCHEMAS
 from keyfold.streaming import upsert
 
-# How long a replayed update may trail its original (by arrival_time); the
-# deduplication state of an update is kept this long.
-REPLAY_HORIZON = "1 day"
-
-
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of table ``name``'s files in ``folder``, with its declared schema."""
     return (
@@ -96,9 +91,10 @@ def key_sums(spark: SparkSession, folder: str, out: str | None = None,
 
 def _distinct_updates(spark, folder, files_per_batch) -> DataFrame:
     feed = table_stream(spark, folder, "record_updates", files_per_batch)
-    # A replay repeats its original's arrival_time, and originals arrive in
-    # arrival order, so a watermark on arrival_time bounds the dedup state.
-    return feed.withWatermark("arrival_time", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["update_id"])
+    # No watermark: an update is never dropped for arriving late, and a
+    # replay is recognised however long after its original it comes. The
+    # state keeps every update_id seen, spread over the state store by hash.
+    return feed.dropDuplicates(["update_id"])
 
 
 def latest_records(spark: SparkSession, folder: str, out: str | None = None,
