@@ -7,7 +7,7 @@ out. Inside a block, ``and`` follows ``hundred`` only when the block has a
 non-zero rest: 513 is "five hundred and thirteen", 1001 is "one thousand
 one". Zero is "zero" and a negative number is prefixed by "minus".
 
-The clamped variant reproduces a known historical speller that capped the
+The clamped variant matches results recorded by a speller that capped the
 thousands block at 999 above one million: such ``n`` is spelled as
 ``999,000 + n mod 1000``; one million itself and smaller numbers are spelled
 normally.

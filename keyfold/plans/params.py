@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.sources.tables import read_table
 
-# The historical default run: 10^8 integers in 100 slices.
+# Default size and slice count when N is given without P, and for a full-size run: 10^8 in 100 slices.
 DEFAULT_N = 100_000_000
 DEFAULT_P = 100
 
