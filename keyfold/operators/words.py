@@ -23,23 +23,18 @@ def doc_word_totals(
 ) -> DataFrame:
     """Per document: distinct lines, word occurrences and distinct words.
 
-    ``lines`` may hold replayed rows (equal ``line_id``). All work is keyed by
-    document, so the input is hash-partitioned by ``doc`` once and every
-    later aggregate and the final join reuse that partitioning.
+    ``lines`` may hold replayed rows (equal ``line_id``). The input is
+    hash-partitioned by ``doc`` once; deduplication by ``(doc, line_id)`` and
+    the per-document aggregate both reuse that partitioning, so the whole
+    job has one shuffle. A document's words are gathered in one task, which
+    is bounded by the size of one document.
     """
-    by_doc = lines.repartition(doc)
-    distinct_lines = by_doc.select(doc, line_id, text_col).dropDuplicates([doc, line_id])
-    per_line = distinct_lines.groupBy(doc).agg(F.count(F.lit(1)).alias("lines"))
-    per_word = (
-        distinct_lines.select(doc, F.explode(text.words(F.col(text_col))).alias("word"))
-        .groupBy(doc, "word")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(doc)
-        .agg(F.sum("_n").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
+    distinct_lines = (
+        lines.select(doc, line_id, text_col).repartition(doc).dropDuplicates([doc, line_id])
     )
-    return per_line.join(per_word, on=doc, how="left").select(
-        doc,
-        "lines",
-        F.coalesce(F.col("words"), F.lit(0)).cast("bigint").alias("words"),
-        F.coalesce(F.col("distinct_words"), F.lit(0)).cast("bigint").alias("distinct_words"),
+    words = text.words(F.col(text_col))
+    return distinct_lines.groupBy(doc).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.size(F.coalesce(words, F.array()))), F.lit(0)).cast("bigint").alias("words"),
+        F.size(F.array_distinct(F.flatten(F.collect_list(words)))).cast("bigint").alias("distinct_words"),
     )

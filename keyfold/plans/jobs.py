@@ -767,3 +767,27 @@ SPELL_NUMBERS_CLAMPED_SQL = f"""
 WITH {_spelled_sql("SELECT * FROM numbers", "n", clamp=True)}
 SELECT src.num_id, src.n, spelled.name FROM src JOIN spelled USING (rid)
 """
+
+INGEST_WORDS_SQL = f"""
+SELECT word_id, word FROM (
+  SELECT DISTINCT word_id,
+         nfc_normalize(regexp_replace(word, '^{text.WHITE_SPACE_CLASS}+|{text.WHITE_SPACE_CLASS}+$', '', 'g')) AS word
+  FROM words)
+WHERE word IS NOT NULL AND word <> ''
+"""
+
+_LAST_GRID_RANGE_SOURCE = (
+    "SELECT range AS n FROM range(1, (SELECT n_max FROM run_grid ORDER BY grid_id DESC LIMIT 1) + 1)"
+)
+
+LETTER_EXTREMES_RANGE_SQL = _letter_counts_sql(_LAST_GRID_RANGE_SOURCE, "n") + """
+SELECT arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
+       arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
+FROM letters HAVING count(*) > 0
+"""
+
+LETTER_EXTREMES_RANGE_CLAMPED_SQL = _letter_counts_sql(_LAST_GRID_RANGE_SOURCE, "n", clamp=True) + """
+SELECT arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
+       arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
+FROM letters HAVING count(*) > 0
+"""

@@ -142,3 +142,25 @@ def merge_latest_records(spark: SparkSession, folder: str, out: str | None = Non
     where it left off and leaves the table equal to a single-batch merge.
     """
     return latest_records(spark, folder, out, checkpoint, files_per_batch)
+
+
+# SQL statements of the final stored tables, for checks by another engine.
+LATEST_RECORDS_SQL = """
+SELECT record_key, arg_max_null(value, seq) AS value, max(seq) AS seq, arg_max(event_time, seq) AS event_time,
+       count(DISTINCT update_id) AS updates
+FROM record_updates GROUP BY record_key
+"""
+
+DISTINCT_UPDATES_SQL = "SELECT DISTINCT * FROM record_updates"
+
+KEY_SUMS_SQL = """
+SELECT key, count(*) AS rows, CAST(sum(value) AS BIGINT) AS total
+FROM (SELECT DISTINCT * FROM keyed_pairs) GROUP BY key
+"""
+
+DISTINCT_DIGIT_COUNTS_SQL = """
+SELECT c AS symbol, count(*) AS count
+FROM (SELECT unnest(string_split(CAST(abs(n::HUGEINT) AS VARCHAR), '')) AS c
+      FROM (SELECT DISTINCT * FROM numbers) WHERE n IS NOT NULL)
+GROUP BY c
+"""
