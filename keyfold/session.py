@@ -47,3 +47,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings for large clusters: adaptive execution re-plans from shuffle
+# statistics, coalescing small partitions and splitting skewed join
+# partitions; input splits and shuffle targets of 256 MB keep tasks in
+# memory; the shuffle-partition ceiling is a bound that AQE coalesces down.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` (plus ``overrides``) to a running session."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+    checkpoint_root(spark)

@@ -34,9 +34,10 @@ def test_parametric_appends(spark, tiny):
 
 def test_report_replaces(spark, tiny):
     path = tempfile.mkdtemp(prefix="keyfold-test-") + "/r"
-    first = profile.profile_report(spark, tiny, out=path)
+    # Collect before the second run: the returned frame reads the folder it replaces.
+    first = profile.profile_report(spark, tiny, out=path).collect()
     again = profile.profile_report(spark, tiny, out=path)
-    assert sorted(first.collect()) == sorted(again.collect())
+    assert sorted(first) == sorted(again.collect())
     assert {r.metric for r in again.collect()} == set(profile.METRICS)
     assert again.count() == len(profile.METRICS)
 
