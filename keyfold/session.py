@@ -27,7 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="keyfold-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
