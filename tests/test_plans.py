@@ -29,3 +29,31 @@ def test_scan_reads_only_needed_columns(spark, tiny):
 def test_filter_reaches_scan(spark, tiny):
     plan = _plan(jobs.drop_rows(spark, tiny))
     assert "PushedFilters: [IsNotNull(word)]" in plan
+
+
+def test_self_check_passes_on_small_words(spark):
+    from keyfold.plans import checks
+
+    # Made-up words; the expected sums are worked out by hand: 3 + 3 + 3 + 5.
+    words = spark.createDataFrame([("cat",), ("dog",), ("cow",), ("zebra",), (None,)], "word string")
+    got = {r.check: r.passed for r in checks.keyed_map_reduce_checks(words).collect()}
+    assert got == {name: True for name in ("empty_map", "total_length", "parity", "concat", "length_sum")}
+
+
+def test_self_check_on_words_table(spark, tiny):
+    from keyfold.plans import checks
+
+    df = checks.operator_self_check(spark, tiny)
+    assert df.columns == ["check", "passed"]
+    assert all(r.passed for r in df.collect()) and df.count() == 5
+
+
+def test_multiset_difference_counts_copies(spark):
+    from keyfold.plans import checks
+
+    a = spark.createDataFrame([("x", 1), ("x", 1), (None, 2)], "k string, v int")
+    b = spark.createDataFrame([("x", 1), (None, 2)], "k string, v int")
+    diff = checks.multiset_difference(a, b).collect()
+    assert [(r.k, r.v, r._excess) for r in diff] == [("x", 1, 1)]
+    assert checks.multiset_difference(a, a).isEmpty()
+    assert checks.multiset_difference(b, b.union(b)).count() == 2
