@@ -52,6 +52,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 # statistics, coalescing small partitions and splitting skewed join
 # partitions; input splits and shuffle targets of 256 MB keep tasks in
 # memory; the shuffle-partition ceiling is a bound that AQE coalesces down.
+# Streaming state (seen row ids for replay removal, one row per key of the
+# running aggregates) lives in RocksDB on executor disk rather than on the
+# JVM heap, and is checkpointed as changelogs. These must be in place
+# before a streaming query first starts with a given checkpoint.
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -61,6 +65,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -5,15 +5,29 @@ row of every key it changed. ``foreachBatch`` writes those rows into the
 batch's own folder ``<table>/epoch=<id>``, replacing that folder if the
 batch is re-run after a failure, so a retry never adds rows twice. The
 current table is the newest row of each key across epochs.
+
+So that reading the current table does not grow with the number of batches,
+it is compacted every ``compact_every`` batches: the merged rows up to the
+last committed epoch are written to a new folder under
+``<table>/_snapshots``, and only then listed in ``<table>/_snapshot_log``.
+A reader takes the newest listed snapshot plus the epochs after it, which
+the ``epoch`` partition filter prunes at the scan. A snapshot that was cut
+short by a failure is never listed and so never read. Nothing is deleted:
+folders whose names start with ``_`` are not part of the epoch table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+
+COMPACT_EVERY = 16
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_LOG = "_snapshot_log"
 
 
 def epoch_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -25,28 +39,80 @@ def epoch_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Newest stored row per key (null keys form one group)."""
-    stored = spark.read.parquet(table)
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """``(last epoch included, folder)`` of the newest listed snapshot, if any."""
+    try:
+        log = spark.read.parquet(f"{table.rstrip('/')}/{SNAPSHOT_LOG}")
+    except AnalysisException:
+        return None
+    row = log.orderBy(F.desc("upto")).first()
+    return (row.upto, row.path) if row else None
+
+
+def _merged(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str],
+            upto: int | None = None) -> DataFrame:
+    cols = [*keys, *columns]
+    stored = spark.read.parquet(table).select(*cols, F.col("epoch").cast("bigint"))
+    snapshot = latest_snapshot(spark, table)
+    if snapshot is not None:
+        done, path = snapshot
+        stored = stored.where(F.col("epoch") > done).unionByName(
+            spark.read.parquet(path).select(*cols, F.lit(done).cast("bigint").alias("epoch"))
+        )
+    if upto is not None:
+        stored = stored.where(F.col("epoch") <= upto)
     newest = F.max_by(F.struct(*[F.col(c) for c in columns]), "epoch").alias("_row")
     return stored.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
+def current(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Newest stored row per key (null keys form one group)."""
+    return _merged(spark, table, keys, columns)
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str], upto: int) -> str:
+    """Write the current rows of epochs up to ``upto`` as a new snapshot and list it."""
+    root = table.rstrip("/")
+    path = f"{root}/{SNAPSHOTS}/upto={upto}-{uuid.uuid4().hex}"
+    _merged(spark, table, keys, columns, upto).write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(upto, path)], "upto bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{SNAPSHOT_LOG}")
+    return path
+
+
+def _last_epoch(progress: Sequence[dict]) -> int | None:
+    ids = [p["batchId"] for p in progress if p and p.get("batchId") is not None]
+    return max(ids) if ids else None
+
+
 def run_available(
-    updates: DataFrame, table: str, checkpoint: str, output_mode: str = "update"
-) -> StreamingQuery:
-    """Process everything available now into ``table`` and stop.
+    updates: DataFrame,
+    table: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Process everything available now into ``table``, stop, and return the current rows.
 
     The checkpoint records processed input files and operator state; a
     restart with the same checkpoint continues after the last committed
-    batch without reading a file twice.
+    batch without reading a file twice. When ``compact_every`` or more
+    epochs have been stored since the last snapshot, a new one is written.
     """
+    spark = updates.sparkSession
     query = (
-        updates.writeStream.outputMode(output_mode)
+        updates.writeStream.outputMode("update")
         .foreachBatch(epoch_writer(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return query
+    last = _last_epoch(query.recentProgress)
+    if last is not None:
+        snapshot = latest_snapshot(spark, table)
+        done = snapshot[0] if snapshot is not None else -1
+        if last - done >= compact_every:
+            compact(spark, table, keys, columns, last)
+    return current(spark, table, keys, columns)
