@@ -23,18 +23,18 @@ def doc_word_totals(
 ) -> DataFrame:
     """Per document: distinct lines, word occurrences and distinct words.
 
-    ``lines`` may hold replayed rows (equal ``line_id``). The input is
-    hash-partitioned by ``doc`` once; deduplication by ``(doc, line_id)`` and
-    the per-document aggregate both reuse that partitioning, so the whole
-    job has one shuffle. A document's words are gathered in one task, which
-    is bounded by the size of one document.
+    ``lines`` may hold replayed rows (equal ``line_id``). They are dropped by
+    a shuffle on ``(doc, line_id)``, which the line id spreads evenly however
+    large one document is. Each line's words are then exploded (a line
+    without words keeps one null word, so it still counts as a line) and
+    counted per document. Spark plans the two distinct counts by shuffling on
+    ``(doc, line_id)`` and ``(doc, word)`` after a map-side partial
+    aggregate, so no task ever holds a whole document.
     """
-    distinct_lines = (
-        lines.select(doc, line_id, text_col).repartition(doc).dropDuplicates([doc, line_id])
-    )
-    words = text.words(F.col(text_col))
-    return distinct_lines.groupBy(doc).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.size(F.coalesce(words, F.array()))), F.lit(0)).cast("bigint").alias("words"),
-        F.size(F.array_distinct(F.flatten(F.collect_list(words)))).cast("bigint").alias("distinct_words"),
+    distinct_lines = lines.select(doc, line_id, text_col).dropDuplicates([doc, line_id])
+    per_word = distinct_lines.select(doc, line_id, F.explode_outer(text.words(F.col(text_col))).alias("_word"))
+    return per_word.groupBy(doc).agg(
+        F.count_distinct(line_id).cast("bigint").alias("lines"),
+        F.count("_word").cast("bigint").alias("words"),
+        F.count_distinct("_word").cast("bigint").alias("distinct_words"),
     )

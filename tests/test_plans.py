@@ -57,3 +57,10 @@ def test_multiset_difference_counts_copies(spark):
     assert [(r.k, r.v, r._excess) for r in diff] == [("x", 1, 1)]
     assert checks.multiset_difference(a, a).isEmpty()
     assert checks.multiset_difference(b, b.union(b)).count() == 2
+
+
+def test_doc_totals_do_not_gather_documents(spark, tiny):
+    plan = _plan(jobs.doc_word_totals(spark, tiny))
+    # A hot document must not be gathered into one list or one task's hash map.
+    assert "collect_list" not in plan and "array_distinct" not in plan
+    assert "Expand" in plan
