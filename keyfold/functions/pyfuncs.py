@@ -7,8 +7,9 @@ All three move data to Python in Arrow batches, never one row at a time:
   run per Arrow batch with ``mapInArrow``; a narrow step, no shuffle.
 * :func:`python_reduce` - an associative, commutative binary function. Each
   map task first folds its own rows per key (``mapInArrow``), so the shuffle
-  carries at most one value per key per task; the final fold per key
-  (``applyInArrow``) sees at most one value per map task, however hot the key.
+  carries at most one value per key per task; after a hash shuffle on the
+  key the same fold finishes each partition (``mapInArrow`` again), so a key
+  meets at most one value per map task, however hot it is.
 """
 
 from __future__ import annotations
@@ -80,17 +81,11 @@ def python_reduce(
                     acc[k] = f(acc[k], v)
         yield _rows_to_batch(acc, arrow_partial, len(ks))
 
-    def final(table: pa.Table) -> pa.Table:
-        vals = [v for v in table.column(value).to_pylist() if v is not None]
-        result = None
-        for v in vals:
-            result = v if result is None else f(result, v)
-        first = table.slice(0, 1)
-        arrays = [first.column(k) for k in ks] + [pa.array([result], type=arrow_partial.field(value).type)]
-        return pa.Table.from_arrays(arrays, schema=arrow_partial)
-
     partial = df.select(*ks, value).mapInArrow(combine, partial_schema)
-    return partial.groupBy(*ks).applyInArrow(final, partial_schema)
+    # Hashing the partial rows by key brings all of a key's partials (at most
+    # one per map task) into one partition, where the same fold finishes them
+    # batch by batch: one Python call per Arrow batch, not one per key.
+    return partial.repartition(*ks).mapInArrow(combine, partial_schema)
 
 
 def _rows_to_batch(acc: dict, schema: pa.Schema, n_keys: int) -> pa.RecordBatch:
