@@ -104,3 +104,12 @@ def test_sum_and_mean_skip_nulls(spark):
     assert sums == {"a": 4, "b": None}
     m = reducing.mean(spark.createDataFrame([(None,)], "n long"), "n").first()
     assert (m["count"], m["sum"], m["mean"]) == (0, None, None)
+
+
+def test_python_reduce_hot_key_and_all_null_key(spark):
+    from pyspark.sql import types as T
+
+    rows = [("hot", i) for i in range(1, 2001)] + [("nulls", None)] * 30 + [(None, 7), (None, None)]
+    pairs = spark.createDataFrame(rows, "key string, value long").repartition(7)
+    got = {r.key: r.value for r in pyfuncs.python_reduce(pairs, "key", "value", max, T.LongType()).collect()}
+    assert got == {"hot": 2000, "nulls": None, None: 7}
