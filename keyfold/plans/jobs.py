@@ -721,7 +721,8 @@ spelled AS (
 """
 
 
-def _letter_counts_sql(source: str, value: str, by: str = "", clamp: bool = False) -> str:
+def letter_counts_sql(source: str, value: str, by: str = "", clamp: bool = False) -> str:
+    """DuckDB ``WITH`` clauses ending in ``letters(symbol, count)`` for ``value`` of ``source``."""
     group = f"{by}, " if by else ""
     return f"""
 WITH {_spelled_sql(source, value, clamp)},
@@ -733,15 +734,19 @@ letters AS (
 """
 
 
-LETTER_FREQUENCY_SQL = _letter_counts_sql("SELECT * FROM numbers", "n") + "SELECT symbol, count FROM letters"
+LETTER_FREQUENCY_SQL = letter_counts_sql("SELECT * FROM numbers", "n") + "SELECT symbol, count FROM letters"
 
-LETTER_EXTREMES_SQL = _letter_counts_sql("SELECT * FROM numbers", "n") + """
+DISTINCT_LETTER_FREQUENCY_SQL = (
+    letter_counts_sql("SELECT DISTINCT * FROM numbers", "n") + "SELECT symbol, count FROM letters"
+)
+
+LETTER_EXTREMES_SQL = letter_counts_sql("SELECT * FROM numbers", "n") + """
 SELECT arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
        arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
 FROM letters HAVING count(*) > 0
 """
 
-LETTER_EXTREMES_BY_KEY_SQL = _letter_counts_sql("SELECT DISTINCT * FROM keyed_pairs", "value", by="key") + """
+LETTER_EXTREMES_BY_KEY_SQL = letter_counts_sql("SELECT DISTINCT * FROM keyed_pairs", "value", by="key") + """
 SELECT key, arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
        arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
 FROM letters GROUP BY key
@@ -780,13 +785,13 @@ _LAST_GRID_RANGE_SOURCE = (
     "SELECT range AS n FROM range(1, (SELECT n_max FROM run_grid ORDER BY grid_id DESC LIMIT 1) + 1)"
 )
 
-LETTER_EXTREMES_RANGE_SQL = _letter_counts_sql(_LAST_GRID_RANGE_SOURCE, "n") + """
+LETTER_EXTREMES_RANGE_SQL = letter_counts_sql(_LAST_GRID_RANGE_SOURCE, "n") + """
 SELECT arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
        arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
 FROM letters HAVING count(*) > 0
 """
 
-LETTER_EXTREMES_RANGE_CLAMPED_SQL = _letter_counts_sql(_LAST_GRID_RANGE_SOURCE, "n", clamp=True) + """
+LETTER_EXTREMES_RANGE_CLAMPED_SQL = letter_counts_sql(_LAST_GRID_RANGE_SOURCE, "n", clamp=True) + """
 SELECT arg_min(symbol, (-count, symbol)) AS most_symbol, max(count) AS most_count,
        arg_min(symbol, (count, symbol)) AS least_symbol, min(count) AS least_count
 FROM letters HAVING count(*) > 0

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from keyfold.operators import folding, frequency, mapping, reducing
 from keyfold.operators.folding import segment_index
+from keyfold.plans.jobs import DIGIT_FREQUENCY_SQL, letter_counts_sql
 from keyfold.plans.params import grid_row
 from keyfold.session import fresh_folder
 from keyfold.sources import generated, sinks
@@ -170,6 +171,29 @@ def profile_report(spark: SparkSession, folder: str, out: str | None = None) ->
     return sinks.read_results(spark, path, REPORT_SCHEMA)
 
 
+# The main report as one DuckDB statement over the numbers table, for checks
+# by another engine. Aggregates without GROUP BY give one row of nulls when
+# there are no digits or letters, as the report does.
+PROFILE_REPORT_SQL = letter_counts_sql("SELECT * FROM numbers", "n") + f""",
+digits AS ({DIGIT_FREQUENCY_SQL}),
+dx AS (SELECT arg_min(symbol, (-count, symbol)) AS ms, max(count) AS mc,
+              arg_min(symbol, (count, symbol)) AS ls, min(count) AS lc FROM digits),
+lx AS (SELECT arg_min(symbol, (-count, symbol)) AS ms, max(count) AS mc,
+              arg_min(symbol, (count, symbol)) AS ls, min(count) AS lc FROM letters),
+base AS (SELECT count(*) AS rows, avg(n) AS mean,
+                CAST(2 * arg_min(n, (num_id, n)) FILTER (WHERE n IS NOT NULL) - sum(n) AS BIGINT) AS fold
+         FROM numbers)
+SELECT 'row_count' AS metric, NULL::VARCHAR AS symbol, rows::BIGINT AS int_value, NULL::DOUBLE AS real_value FROM base
+UNION ALL SELECT 'mean', NULL, NULL, mean FROM base
+UNION ALL SELECT 'digit_most', ms, mc, NULL FROM dx
+UNION ALL SELECT 'digit_least', ls, lc, NULL FROM dx
+UNION ALL SELECT 'letter_most', ms, mc, NULL FROM lx
+UNION ALL SELECT 'letter_least', ls, lc, NULL FROM lx
+UNION ALL SELECT 'empty_reduce', NULL, 0, NULL
+UNION ALL SELECT 'subtract_fold', NULL, fold, NULL FROM base
+"""
+
+
 # ------------------------------------------------------------------ ranges
 
 _FIXED_BY_APP: dict[str, dict[str, int]] = {}
