@@ -171,18 +171,13 @@ def profile_report(spark: SparkSession, folder: str, out: str | None = None) ->
     return sinks.read_results(spark, path, REPORT_SCHEMA)
 
 
-# The main report as one DuckDB statement over the numbers table, for checks
-# by another engine. Aggregates without GROUP BY give one row of nulls when
-# there are no digits or letters, as the report does.
-PROFILE_REPORT_SQL = letter_counts_sql("SELECT * FROM numbers", "n") + f""",
-digits AS ({DIGIT_FREQUENCY_SQL}),
+_EXTREMES_SQL = """
 dx AS (SELECT arg_min(symbol, (-count, symbol)) AS ms, max(count) AS mc,
               arg_min(symbol, (count, symbol)) AS ls, min(count) AS lc FROM digits),
 lx AS (SELECT arg_min(symbol, (-count, symbol)) AS ms, max(count) AS mc,
-              arg_min(symbol, (count, symbol)) AS ls, min(count) AS lc FROM letters),
-base AS (SELECT count(*) AS rows, avg(n) AS mean,
-                CAST(2 * arg_min(n, (num_id, n)) FILTER (WHERE n IS NOT NULL) - sum(n) AS BIGINT) AS fold
-         FROM numbers)
+              arg_min(symbol, (count, symbol)) AS ls, min(count) AS lc FROM letters)"""
+
+_REPORT_ROWS_SQL = """
 SELECT 'row_count' AS metric, NULL::VARCHAR AS symbol, rows::BIGINT AS int_value, NULL::DOUBLE AS real_value FROM base
 UNION ALL SELECT 'mean', NULL, NULL, mean FROM base
 UNION ALL SELECT 'digit_most', ms, mc, NULL FROM dx
@@ -190,7 +185,44 @@ UNION ALL SELECT 'digit_least', ls, lc, NULL FROM dx
 UNION ALL SELECT 'letter_most', ms, mc, NULL FROM lx
 UNION ALL SELECT 'letter_least', ls, lc, NULL FROM lx
 UNION ALL SELECT 'empty_reduce', NULL, 0, NULL
-UNION ALL SELECT 'subtract_fold', NULL, fold, NULL FROM base
+UNION ALL SELECT 'subtract_fold', NULL, fold, NULL FROM base"""
+
+# The main report as one DuckDB statement over the numbers table, for checks
+# by another engine. Aggregates without GROUP BY give one row of nulls when
+# there are no digits or letters, as the report does.
+PROFILE_REPORT_SQL = letter_counts_sql("SELECT * FROM numbers", "n") + f""",
+digits AS ({DIGIT_FREQUENCY_SQL}),
+{_EXTREMES_SQL},
+base AS (SELECT count(*) AS rows, avg(n) AS mean,
+                CAST(2 * arg_min(n, (num_id, n)) FILTER (WHERE n IS NOT NULL) - sum(n) AS BIGINT) AS fold
+         FROM numbers)
+{_REPORT_ROWS_SQL}
+"""
+
+
+# The parametric report of the last run_grid row, as one DuckDB statement:
+# the integers 1..N, segments (i * P - 1) div N folded by subtraction and
+# then folded in order, and the hand-built lists 10..50 and 10, 20, 30.
+PROFILE_PARAMETRIC_SQL = letter_counts_sql(
+    "SELECT range AS n FROM range(1, (SELECT n_max FROM run_grid ORDER BY grid_id DESC LIMIT 1) + 1)", "n"
+) + f""",
+g AS (SELECT n_max, partitions FROM run_grid ORDER BY grid_id DESC LIMIT 1),
+digits AS (SELECT c AS symbol, count(*) AS count
+           FROM (SELECT unnest(string_split(CAST(n AS VARCHAR), '')) AS c FROM src) GROUP BY c),
+{_EXTREMES_SQL},
+segs AS (SELECT (src.n * g.partitions - 1) // g.n_max AS seg, 2 * min(src.n) - sum(src.n) AS part
+         FROM src, g GROUP BY 1),
+base AS (SELECT count(*) AS rows, avg(n) AS mean,
+                (SELECT CAST(2 * arg_min(part, seg) - sum(part) AS BIGINT) FROM segs) AS fold FROM src),
+five(i, v) AS (VALUES (1, 10), (2, 20), (3, 30), (4, 40), (5, 50)),
+fsegs AS (SELECT p, (i * p - 1) // 5 AS seg, 2 * arg_min(v, i) - sum(v) AS part
+          FROM five, (VALUES (2), (4), (6)) ps(p) GROUP BY p, seg),
+ffold AS (SELECT p, CAST(2 * arg_min(part, seg) - sum(part) AS BIGINT) AS result FROM fsegs GROUP BY p),
+three(i, v) AS (VALUES (1, 10), (2, 20), (3, 30)),
+report AS ({_REPORT_ROWS_SQL}
+  UNION ALL SELECT 'fold_p' || p, NULL, result, NULL FROM ffold
+  UNION ALL SELECT 'last_value', NULL, arg_max(v, i), NULL FROM three)
+SELECT g.n_max, g.partitions, report.* FROM g, report
 """
 
 

@@ -68,3 +68,12 @@ def test_sweep_resumes(spark, tiny):
     assert len(per_row) == 70 and set(per_row.values()) == {len(profile.PARAMETRIC_METRICS)}
     folds = {r.partitions: r.int_value for r in swept.where("metric = 'subtract_fold' AND n_max = 100").collect()}
     assert folds == {1: -5048, 2: 2400, 4: 4096, 8: 4186, 16: 3492}
+
+
+def test_range_folds_of_stated_sizes(spark):
+    runs = spark.createDataFrame([(10, 8), (1000, 1), (10, 1)], "n_max bigint, partitions int")
+    got = {
+        (r.n_max, r.partitions): r.int_value
+        for r in profile.range_profiles(spark, runs).where("metric = 'subtract_fold'").collect()
+    }
+    assert got == {(10, 8): -23, (1000, 1): -500498, (10, 1): -53}
