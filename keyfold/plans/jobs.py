@@ -436,33 +436,38 @@ FROM (SELECT DISTINCT * FROM words) WHERE length(word) > 0 GROUP BY 1
 
 
 def word_lengths_by_initial(spark: SparkSession, folder: str) -> DataFrame:
-    """Per first character: number of words and the sum of their lengths
-    (every non-null word, replays included)."""
-    w = _words(spark, folder).where(F.col("word").isNotNull())
+    """Per first character: the number of words and the sum of their lengths.
+
+    Rows with the same word_id are one word; null and empty words are left
+    out. Replays are removed by a shuffle on word_id, which is balanced, and
+    the per-initial sums are partial aggregates, so a common initial costs
+    one row per task in the second shuffle.
+    """
+    w = _words(spark, folder).where(text.length(F.col("word")) > 0).dropDuplicates(["word_id"])
     keyed = w.select(text.first_char(F.col("word")).alias("initial"), text.length(F.col("word")).alias("length"))
     return keyed.groupBy("initial").agg(
-        F.count(F.lit(1)).alias("words"), F.sum("length").cast("bigint").alias("total_length")
+        F.count(F.lit(1)).cast("bigint").alias("words"), F.sum("length").cast("bigint").alias("total_length")
     )
 
 
 WORD_LENGTHS_BY_INITIAL_SQL = """
 SELECT substring(word, 1, 1) AS initial, count(*) AS words, CAST(sum(length(word)) AS BIGINT) AS total_length
-FROM words WHERE word IS NOT NULL GROUP BY 1
+FROM (SELECT DISTINCT * FROM words) WHERE length(word) > 0 GROUP BY 1
 """
 
 
 def words_concat_by_initial(spark: SparkSession, folder: str) -> DataFrame:
-    """Per first character, its distinct words (by word_id) joined in word_id
-    order with no separator."""
-    w = _words(spark, folder).where(F.col("word").isNotNull())
+    """Per first character, its words (one per word_id, null and empty words
+    left out) joined in word_id order with no separator, as ``joined``."""
+    w = _words(spark, folder).where(text.length(F.col("word")) > 0)
     keyed = w.select(text.first_char(F.col("word")).alias("initial"), "word_id", "word")
     by_initial = keyed.repartition("initial").dropDuplicates(["initial", "word_id"])
-    return reducing.concat_by_key(by_initial, "initial", "word", ["word_id"], "words")
+    return reducing.concat_by_key(by_initial, "initial", "word", ["word_id"], "joined")
 
 
 WORDS_CONCAT_BY_INITIAL_SQL = """
-SELECT substring(word, 1, 1) AS initial, string_agg(word, '' ORDER BY word_id) AS words
-FROM (SELECT DISTINCT * FROM words) WHERE word IS NOT NULL GROUP BY 1
+SELECT substring(word, 1, 1) AS initial, string_agg(word, '' ORDER BY word_id) AS joined
+FROM (SELECT DISTINCT * FROM words) WHERE length(word) > 0 GROUP BY 1
 """
 
 

@@ -76,3 +76,18 @@ def test_job_matches_sql(spark, request, job, which):
     assert got == expected, (
         f"missing {list((expected - got).items())[:3]} extra {list((got - expected).items())[:3]}"
     )
+
+
+def test_initial_jobs_on_small_words(spark):
+    import tempfile
+
+    from keyfold.sources.tables import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="keyfold-words-")
+    # Made-up words: a replay of word 1, an empty word and a null word.
+    rows = [(1, "cat"), (2, "dog"), (3, "cow"), (4, "zebra"), (1, "cat"), (5, ""), (6, None)]
+    spark.createDataFrame(rows, SCHEMAS["words"]).write.parquet(f"{folder}/words.parquet")
+    lengths = {r.initial: (r.words, r.total_length) for r in jobs.word_lengths_by_initial(spark, folder).collect()}
+    assert lengths == {"c": (2, 6), "d": (1, 3), "z": (1, 5)}
+    joined = {r.initial: r.joined for r in jobs.words_concat_by_initial(spark, folder).collect()}
+    assert joined == {"c": "catcow", "d": "dog", "z": "zebra"}
