@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 from keyfold.session import cut_lineage
 
-# Largest number of (partition, group) runs joined back by broadcast; the
-# run table holds at most (groups + partitions) rows, checked before use.
-BROADCAST_RUNS = 2_000_000
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,7 +66,7 @@ def ordered_positions(
     if group_size:
         runs = runs.withColumn(group_size, F.sum("_n").over(by_group))
     runs = _renamed_runs(runs.drop("_n"), keys)
-    joined = numbered.join(_maybe_broadcast(runs, keys), on=_run_match(keys), how="inner")
+    joined = numbered.join(_run_table(runs, keys), on=_run_match(keys), how="inner")
     extra = [F.col(group_size)] if group_size else []
     return joined.select(
         *df.columns,
@@ -96,15 +92,14 @@ def _run_match(keys: list[str]) -> Column:
     return cond
 
 
-def _maybe_broadcast(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Broadcast the run table when its size is within the checked bound.
+def _run_table(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The run table as a join side.
 
-    Without group keys it has one row per partition; with keys, at most
-    (groups + partitions) rows, which is counted before choosing.
+    Without group keys it has one row per partition, so it is broadcast. With
+    keys it may be as long as the list of groups, and Spark picks the join from
+    its size at run time.
     """
-    if not keys or runs.count() <= BROADCAST_RUNS:
-        return F.broadcast(runs)
-    return runs
+    return runs if keys else F.broadcast(runs)
 
 
 def exclusive_running_min(
@@ -146,5 +141,5 @@ def exclusive_running_min(
         F.min("_run_min").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
     ).drop("_run_min")
     runs = _renamed_runs(runs, keys)
-    joined = scanned.join(_maybe_broadcast(runs, keys), on=_run_match(keys), how="inner")
+    joined = scanned.join(_run_table(runs, keys), on=_run_match(keys), how="inner")
     return joined.select(*df.columns, F.least(F.col("_before"), F.col("_run_prior")).alias(output))
