@@ -20,11 +20,11 @@ import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, to bound memory. One
 # longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Pre-tokens whose ids a Python worker remembers before it starts afresh (about
 # 100 bytes each). This only saves work; it changes no result.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 PUNCTUATION = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
 
