@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from keyfold.session import cut_lineage
 
 
-def _towards_least(edges: DataFrame) -> DataFrame:
-    """Each ``u``'s neighbours ``v``, with the least of them and ``u`` as ``least``."""
-    least = cut_lineage(edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least")))
-    return edges.join(least, "u")
+# The steps are many and short, so small graphs are kept in few partitions.
+EDGES_PER_TASK = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,30 +17,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps that replace edges by edges to the least neighbour: first
     for larger neighbours, then for smaller ones. Trees become stars in a number of
-    rounds that grows with the logarithm of the largest component. Each step
-    combines a node's neighbours before the shuffle, and stored tables are joined, so a
-    node with very many neighbours is split over tasks.
+    rounds that grows with the logarithm of the largest component; when every edge
+    leads to the least node of its component, the work is done. Each step combines a
+    node's neighbours before the shuffle, and stored tables are joined, so a node with
+    very many neighbours is split over tasks.
     """
-    edges = cut_lineage(
-        edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct()
-    )
-    before = None
+    edges = cut_lineage(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v"))
+    tasks = 1 + edges.count() // EDGES_PER_TASK
+
+    def stored(df: DataFrame) -> DataFrame:
+        return cut_lineage(df.coalesce(tasks))
+
+    def with_least(some: DataFrame) -> DataFrame:
+        """``some`` edges with the least of ``u`` and all its neighbours ``v`` as ``least``."""
+        least = stored(some.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least")))
+        return some.join(least, "u")
+
     while True:
-        both = cut_lineage(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))))
-        larger = cut_lineage(
-            _towards_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        )
-        smaller = _towards_least(larger)
-        edges = cut_lineage(
-            smaller.select(F.col("v").alias("u"), F.col("least").alias("v"))
-            .unionByName(smaller.select("u", F.col("least").alias("v")))
-            .filter("u <> v")
-            .distinct()
-        )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        known = stored(with_least(both))
+        if known.filter("least <> least(u, v)").isEmpty():
             break
-        before = now
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    )
+        larger = stored(known.filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
+        edges = stored(
+            with_least(larger)
+            .select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v")).filter("u <> v").distinct()
+        )
+    return known.select(F.col("u").alias("node"), F.col("least").alias("component")).distinct()

@@ -119,7 +119,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The distinct shingles of ``nodes`` (``node``, ``doc_id``, ``text_key``)."""
+    """The distinct shingles of ``nodes`` (``node``, ``doc_id``, ``text_key``), more than once for repeated rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=1 << 20):
@@ -155,45 +155,42 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(u, "u").join(v, "v").select("u", "v", "set_u", "set_v").mapInArrow(run, "u bigint, v bigint")
 
 
-def _star_pairs(buckets: DataFrame) -> DataFrame:
+def _star_pairs(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text of a bucket with the one that shares most buckets with others."""
-    sizes = cut_lineage(
-        buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    )
-    company = cut_lineage(buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company")))
-    ranked = cut_lineage(buckets.join(sizes.select("bucket"), "bucket", "left_semi").join(company, "node"))
+    ranked = cut_lineage(buckets.join(texts.select("node", "shingles", "company"), "node"))
+    text = F.struct("node", "shingles")
     leaders = cut_lineage(
-        ranked.groupBy("bucket").agg(F.max_by(F.struct("node", "shingles"), F.struct("company", -F.col("node"))).alias("lead"))
+        ranked.groupBy("bucket").agg(F.max_by(text, F.struct("company", -F.col("node"))).alias("other"))
     )
-    return ranked.join(leaders, "bucket").select("node", "shingles", F.col("lead.node").alias("other"), F.col("lead.shingles").alias("other_shingles"))
+    return ranked.join(leaders, "bucket").select(text.alias("text"), "other")
 
 
-def _next_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _next_pairs(buckets: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
     """Each text of a bucket that holds several components with the leading text of the next one there."""
-    labels = components.select("node", "component")
-    placed = cut_lineage(
-        buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    within = placed.groupBy("bucket", "component").agg(F.min_by(F.struct("node", "shingles"), "node").alias("lead"))
-    order = Window.partitionBy("bucket").orderBy("component")
-    mixed = (
-        placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("bucket")
-    )
-    ring = within.join(mixed, "bucket", "left_semi").withColumn(
-        "next", F.coalesce(F.lead("lead").over(order), F.first("lead").over(order))
+    labelled = texts.join(components, "node", "left").select(
+        "node", "shingles", F.coalesce("component", "node").alias("component")
     )
-    ring = cut_lineage(ring.select("bucket", "component", "next"))
-    return placed.join(ring, ["bucket", "component"]).select(
-        "node", "shingles", F.col("next.node").alias("other"), F.col("next.shingles").alias("other_shingles")
+    placed = cut_lineage(buckets.join(labelled, "node"))
+    text = F.struct("node", "shingles")
+    within = placed.groupBy("bucket", "component").agg(F.min(text).alias("lead"))
+    around = Window.partitionBy("bucket")
+    order = around.orderBy("component")
+    ring = within.select(
+        "bucket", "component",
+        F.coalesce(F.lead("lead").over(order), F.first("lead").over(order)).alias("other"),
+        F.count(F.lit(1)).over(around).alias("components"),
     )
+    ring = cut_lineage(ring.filter("components > 1").drop("components"))
+    return placed.join(ring, ["bucket", "component"]).select(text.alias("text"), "other")
 
 
 def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs whose numbers of shingles allow the similarity."""
-    near = F.least("shingles", "other_shingles") >= similarity * F.greatest("shingles", "other_shingles")
+    sizes = F.col("text.shingles"), F.col("other.shingles")
+    nodes = F.col("text.node"), F.col("other.node")
     return (
-        pairs.filter((F.col("node") != F.col("other")) & near)
-        .select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v"))
+        pairs.filter((nodes[0] != nodes[1]) & (F.least(*sizes) >= similarity * F.greatest(*sizes)))
+        .select(F.greatest(*nodes).alias("u"), F.least(*nodes).alias("v"))
         .distinct()
     )
 
@@ -205,30 +202,28 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     a-z, any white space) is at least ``similarity``; equal texts are always linked.
     Returns ``doc_id``, ``class_id`` (the smallest doc_id of the class), ``class_size``
     (rows) and ``kept``, true for one row of each class, which has that doc_id. Null
-    text counts as empty, and all empty texts are one class. An empty table gives no
-    rows.
+    text counts as empty, and texts without words are linked to equal ones only. An empty
+    table gives no rows.
     """
     rows = cut_lineage(signatures(docs).withColumn("row", F.monotonically_increasing_id()))
     texts = cut_lineage(
         rows.groupBy("text_key").agg(F.min(F.struct("row", "doc_id", "shingles", "bands")).alias("t")).select("text_key", "t.*")
     ).withColumnRenamed("row", "node")
-    buckets = texts.select("node", "shingles", F.explode("bands").alias("bucket"))
-    repeated = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    buckets = cut_lineage(buckets.join(cut_lineage(repeated.select("bucket")), "bucket", "left_semi"))
-
-    nodes = texts.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_key")
-    sets = cut_lineage(_shingle_sets(docs, nodes).dropDuplicates(["node"]))
-
-    tried = cut_lineage(_candidates(_star_pairs(buckets), similarity))
-    links = cut_lineage(_similar(tried, sets, similarity))
+    buckets = texts.select("node", F.explode("bands").alias("bucket"))
+    sizes = cut_lineage(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
+    buckets = cut_lineage(buckets.join(sizes, "bucket"))
+    company = buckets.groupBy("node").agg(F.sum("size").alias("company"))
+    buckets = buckets.drop("size")
+    shared = cut_lineage(texts.drop("bands").join(company, "node"))
+    sets = cut_lineage(_shingle_sets(docs, shared))
+
+    links = cut_lineage(_similar(_candidates(_star_pairs(buckets, shared), similarity), sets, similarity))
     components = cut_lineage(connected_components(links))
     while True:
-        fresh = _candidates(_next_pairs(buckets, components), similarity).join(tried, ["u", "v"], "left_anti")
-        fresh = cut_lineage(fresh)
-        found = cut_lineage(_similar(fresh, sets, similarity))
+        found = cut_lineage(_similar(_candidates(_next_pairs(buckets, shared, components), similarity), sets, similarity))
         if found.isEmpty():
             break
-        tried, links = tried.unionByName(fresh), links.unionByName(found)
+        links = links.unionByName(found)
         components = cut_lineage(connected_components(links))
 
     labelled = cut_lineage(
