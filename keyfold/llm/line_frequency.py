@@ -161,7 +161,7 @@ WITH w AS (
 )
 SELECT doc_id,
        len(words) AS n_words,
-       coalesce(list_sum(list_transform(words, x -> length(x))), 0)::BIGINT AS word_chars,
+       coalesce(list_sum(list_transform(words, lambda x: length(x))), 0)::BIGINT AS word_chars,
        length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols
 FROM w
 """

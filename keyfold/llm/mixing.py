@@ -184,7 +184,7 @@ def draw_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     left out.
     """
     shares = mix.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")).alias("_mix_id")).agg(
-        (F.sum("taken") / F.sum("size")).alias("_mix_share")
+        F.try_divide(F.sum("taken"), F.sum("size")).alias("_mix_share")
     ).filter("_mix_share > 0")
     rows = docs.withColumn("_mix_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))).join(shares, "_mix_id")
     copies = F.expr("sequence(1, cast(ceil(_mix_share - 1e-9) as int))")

@@ -11,13 +11,15 @@ together find every repeated string of ``WINDOW`` bytes:
    sorted key by key. A unit next to an equal, earlier one is a repeat with all its
    windows.
 2. Units that share a gram and differ elsewhere, at the edge of a shared passage or
-   around an edit, may still share some windows. So may units at the border of two
-   partitions. These few are opened: their single windows are sorted and compared in the
-   same way, and equal windows across a border are matched from a table with two
+   around an edit, may still share some windows. A window reaches at least 34 bytes to
+   the left or to the right of its gram, so only units that also agree there are opened,
+   and those at the border of two partitions. Their single windows are sorted and compared
+   in the same way, and equal windows across a border are matched from a table with two
    rows per partition.
 
 Documents and places are part of the sort key, so a passage that a third of all texts
-hold is spread over many partitions. Texts are shuffled once, by document.
+hold is spread over many partitions. Texts are shuffled only where a unit was opened or
+a passage is removed.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.documents import read_documents, text_or_empty
@@ -37,11 +40,15 @@ from keyfold.session import cut_lineage
 
 WINDOW = 100
 GRAM = 32
+SIDE = (WINDOW - GRAM) // 2  # a window reaches this far beyond its gram on one side at least
 BLOCK = 1 << 19  # windows handled at once by a task
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 20) - 1)  # room for a place in a block
+_SIDE_BITS = 12  # of the hash of what is left and right of a gram
+_MOST_WAITING = 1 << 16  # units of one gram that a task compares with each other
+_FILTER_BITS = 1 << 25  # of the filter for texts with units, 4 MB
 
 
 class _Ranges:
@@ -81,8 +88,10 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def anchored_units(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Units of the texts that lie end to end in ``data``, block by block.
 
-    Yields the leading bytes and hash of each unit's gram, the hash of the unit, the
-    place of its first window in ``data``, and how many windows it has.
+    Yields the leading bytes and hash of each unit's gram, the hash of the unit, its
+    surroundings, the place of its first window in ``data``, and how many windows it has.
+    The surroundings hold, from the lowest bit on, the gram's place in the first window (7
+    bits) and short hashes of the ``SIDE`` bytes to its left and right.
     """
     for begin in range(0, len(data) - WINDOW + 1, BLOCK):
         part = data[begin : begin + BLOCK + WINDOW - 1]
@@ -106,24 +115,39 @@ def anchored_units(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.n
         at = anchor[first]
         unit = ranges.hashes(first, first + count + WINDOW - 1)
         unit = mix(unit + (count * 128 + at - first).astype(np.uint64))
-        yield _leading(part, at), gram[at].view(np.int64), unit.view(np.int64), first + begin, count
+        # Bytes beyond the block count for no window that needs them.
+        left = ranges.hashes(np.maximum(at - SIDE, 0), at)
+        right = ranges.hashes(at + GRAM, np.minimum(at + GRAM + SIDE, len(part)))
+        short = np.uint64((1 << _SIDE_BITS) - 1)
+        sides = (left & short | (right & short) << np.uint64(_SIDE_BITS)).astype(np.int64)
+        around = (at - first | sides << 7).astype(np.int32)
+        yield _leading(part, at), gram[at].view(np.int64), unit.view(np.int64), around, first + begin, count
+
+
+_SUFFIX = ["lead", "gram", "unit", "doc_id", "tag", "start", "windows", "around"]
+
+
+def _suffix_schema(texts: DataFrame) -> str:
+    return (
+        f"lead bigint, gram bigint, unit bigint, doc_id {_id_type(texts)}, tag int, start bigint, windows int, around int"
+    )
 
 
 def _suffixes(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            for lead, gram, unit, start, count in anchored_units(data, offsets):
+            for lead, gram, unit, around, start, count in anchored_units(data, offsets):
                 row = np.searchsorted(offsets, start, "right") - 1
                 rows = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [lead, gram, unit, batch.column("doc_id").take(rows), batch.column("tag").take(rows),
-                     start - offsets[row], count.astype(np.int32)],
-                    names=["lead", "gram", "unit", "doc_id", "tag", "start", "windows"],
+                     start - offsets[row], count.astype(np.int32), around],
+                    names=_SUFFIX,
                 )
 
     return texts.mapInArrow(
-        run, f"lead bigint, gram bigint, unit bigint, doc_id {_id_type(texts)}, tag int, start bigint, windows int"
+        run, _suffix_schema(texts)
     )
 
 
@@ -131,23 +155,45 @@ def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
+def _opened(units: pa.RecordBatch, new_gram: np.ndarray, border: np.ndarray) -> pa.RecordBatch:
+    """Those of ``units`` that may share windows, cut to these windows.
+
+    ``new_gram`` marks where another gram starts, ``border`` the units whose gram may go on in
+    another partition.
+    """
+    around = units.column("around").to_numpy().astype(np.int64)
+    place, run = around & 127, np.cumsum(new_gram) << _SIDE_BITS
+    shared = []
+    for shift in (7, 7 + _SIDE_BITS):
+        side = run | (around >> shift & (1 << _SIDE_BITS) - 1)
+        _, inverse, count = np.unique(side, return_inverse=True, return_counts=True)
+        shared.append(border | (count[inverse] > 1))
+    start, windows = units.column("start").to_numpy(), units.column("windows").to_numpy()
+    # The first windows reach far to the left of the gram, the last ones to the right.
+    first = np.where(shared[0], 0, np.clip(place - SIDE, 0, windows))
+    end = np.where(shared[1], windows, np.clip(place - SIDE + 1, 0, windows))
+    end = np.where(shared[0] | shared[1], end, 0)
+    cut = units.set_column(_SUFFIX.index("start"), "start", pa.array(start + first))
+    cut = cut.set_column(_SUFFIX.index("windows"), "windows", pa.array((end - first).astype(np.int32)))
+    return cut.filter(pa.array(end > first))
+
+
 def _compared(suffixes: DataFrame) -> DataFrame:
     """Sort ``suffixes`` and keep those that repeat an earlier one or must be opened.
 
     ``open`` is false for a suffix whose unit equals that of the suffix before it. It is
-    true for the first suffix of a unit if another unit has the same gram, or if the unit is the
-    first or last of its partition.
+    true for the first suffix of a unit if another unit shares its gram and one side of it, or if the
+    gram is the first or last of its partition.
     """
     keys = ["lead", "gram", "unit", "doc_id", "tag", "start"]
-    names = suffixes.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def marked(rows: pa.RecordBatch, opened: np.ndarray | bool) -> pa.RecordBatch:
-            flags = np.broadcast_to(opened, rows.num_rows)
-            return pa.RecordBatch.from_arrays([*rows.columns, pa.array(flags)], names=[*names, "open"])
+        def marked(rows: pa.RecordBatch, opened: bool) -> pa.RecordBatch:
+            return rows.append_column("open", pa.array(np.full(rows.num_rows, opened)))
 
         last = None  # gram and unit of the row before
-        waiting, shared = None, True  # the latest first suffix of a unit, and whether its gram has others
+        waiting = None  # the units of the latest gram
+        border = True  # whether that gram may go on elsewhere
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -158,20 +204,51 @@ def _compared(suffixes: DataFrame) -> DataFrame:
             same_unit = same_gram & (unit == np.concatenate([[before[1]], unit[:-1]]))
             last = gram[:, -1], unit[-1]
             yield marked(batch.filter(pa.array(same_unit)), False)
-            firsts = np.flatnonzero(~same_unit)
-            if not len(firsts):
-                continue
-            joined = same_gram[firsts]  # with the unit before
-            if waiting is not None and (shared or joined[0]):
-                yield marked(waiting, True)
-            opened = joined[:-1] | joined[1:]
-            yield marked(batch.take(pa.array(firsts[:-1][opened])), True)
-            waiting, shared = batch.slice(int(firsts[-1]), 1), bool(joined[-1])
+
+            units, new_gram = batch.filter(pa.array(~same_unit)), ~same_gram[~same_unit]
+            if waiting is not None:
+                new_gram = np.concatenate([np.zeros(waiting.num_rows, bool), new_gram])
+                units = pa.concat_batches([waiting, units])
+            starts = np.flatnonzero(new_gram)
+            if len(starts):
+                done = int(starts[-1])
+                first = np.arange(done) < starts[0]
+                yield marked(_opened(units.slice(0, done), new_gram[:done], first & border), True)
+                units, border = units.slice(done), False
+            waiting = units
+            if waiting.num_rows > _MOST_WAITING:
+                border = True
+                yield marked(_opened(waiting, np.zeros(waiting.num_rows, bool), np.ones(waiting.num_rows, bool)), True)
+                waiting = waiting.slice(0, 0)
         if waiting is not None:
-            yield marked(waiting, True)
+            yield marked(_opened(waiting, np.zeros(waiting.num_rows, bool), np.ones(waiting.num_rows, bool)), True)
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in suffixes.schema)
-    return suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(run, f"{schema}, open boolean")
+    return suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
+        run, f"{_suffix_schema(suffixes)}, open boolean"
+    )
+
+
+def _may_have(units: DataFrame) -> Column:
+    """A filter for texts that passes all with ``units`` and few others.
+
+    Its size is fixed. With very many units it passes more texts, which only costs time.
+    """
+    def bit(doc_id: str = "doc_id", tag: str = "tag") -> Column:
+        return F.pmod(F.xxhash64(doc_id, tag), F.lit(_FILTER_BITS)) + 1
+
+    pieces = units.select(bit().alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    held = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for row in pieces.collect():
+        piece = np.frombuffer(row["bits"], np.uint8)
+        held[(row["bucket"] - 1) * len(piece) :][: len(piece)] = piece
+
+    def test(bits: pd.Series) -> pd.Series:
+        place = bits.to_numpy() - 1
+        return pd.Series(held[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0)
+
+    return F.pandas_udf(test, "boolean")(bit())
 
 
 def _single_windows(texts: DataFrame, units: DataFrame) -> DataFrame:
@@ -188,20 +265,22 @@ def _single_windows(texts: DataFrame, units: DataFrame) -> DataFrame:
                 ids = pa.array(np.full(len(start), row))
                 yield pa.RecordBatch.from_arrays(
                     [_leading(data, start), whole, whole, batch.column("doc_id").take(ids), batch.column("tag").take(ids),
-                     start, np.ones(len(start), np.int32)],
-                    names=["lead", "gram", "unit", "doc_id", "tag", "start", "windows"],
+                     start, np.ones(len(start), np.int32), np.zeros(len(start), np.int32)],
+                    names=_SUFFIX,
                 )
 
+    units = units.select("doc_id", "tag", "opened").filter(F.size("opened") > 0)
+    texts = texts.filter(_may_have(units))
     return _with_units(texts, units).select("doc_id", "tag", "text", "opened").mapInArrow(
-        run, f"lead bigint, gram bigint, unit bigint, doc_id {_id_type(texts)}, tag int, start bigint, windows int"
+        run, _suffix_schema(texts)
     )
 
 
-def _with_units(texts: DataFrame, units: DataFrame) -> DataFrame:
-    """``texts`` with the columns of ``units``. Every use has the same join, so Spark shuffles the texts once."""
+def _with_units(texts: DataFrame, units: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts`` with the columns of their ``units``."""
     units = units.withColumnsRenamed({"doc_id": "u_doc_id", "tag": "u_tag"})
     match = texts["doc_id"].eqNullSafe(units["u_doc_id"]) & (texts["tag"] == units["u_tag"])
-    return texts.join(units, match, "left").drop("u_doc_id", "u_tag")
+    return texts.join(units, match, how).drop("u_doc_id", "u_tag")
 
 
 def _across_borders(edges: DataFrame) -> DataFrame:
@@ -210,10 +289,6 @@ def _across_borders(edges: DataFrame) -> DataFrame:
     return edges.withColumn("place", F.row_number().over(order)).filter("place > 1").drop("place")
 
 
-def _per_text(rows: DataFrame, condition: str, name: str) -> DataFrame:
-    return rows.filter(condition).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "windows")).alias(name))
-
-
 def _removed_runs(length: int, units: Sequence[dict]) -> list[tuple[int, int]]:
     """Maximal runs of bytes that the windows of ``units`` cover."""
     runs: list[tuple[int, int]] = []
@@ -250,10 +325,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         _across_borders(windows.filter("open")).select("doc_id", "tag", "start", "windows")
     )
     more = single.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
-    units = (
-        first.select("doc_id", "tag", "repeats").unionByName(more)
+    units = cut_lineage(
+        first.select("doc_id", "tag", "repeats").filter(F.size("repeats") > 0).unionByName(more)
         .groupBy("doc_id", "tag").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
     )
+    touched = _may_have(units)
+    judged = _with_units(texts.filter(touched), units, "left").select("doc_id", "text", "repeats").unionByName(
+        texts.filter(~touched).select("doc_id", "text"), allowMissingColumns=True
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,7 +353,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "removed", "kept_sha256"],
             )
 
-    return _with_units(texts, units).select("doc_id", "text", "repeats").mapInArrow(
+    return judged.mapInArrow(
         run,
         f"doc_id {_id_type(docs)}, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept_sha256 string",
     )
