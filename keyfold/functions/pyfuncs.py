@@ -6,10 +6,10 @@ All three move data to Python in Arrow batches, never one row at a time:
 * :func:`python_flat_map` - a function returning a list of tuples per row,
   run per Arrow batch with ``mapInArrow``; a narrow step, no shuffle.
 * :func:`python_reduce` - an associative, commutative binary function. Each
-  map task first folds its own rows per key (``mapInArrow``), so the shuffle
-  carries at most one value per key per task; after a hash shuffle on the
-  key the same fold finishes each partition (``mapInArrow`` again), so a key
-  meets at most one value per map task, however hot it is.
+  map task first folds its own rows per key (``mapInArrow``) and passes the
+  results on whenever it holds many keys. After a hash shuffle on the key each
+  partition is sorted and folded as a stream, so neither a hot key nor many
+  distinct keys fill a task's memory.
 """
 
 from __future__ import annotations
@@ -52,12 +52,30 @@ def python_flat_map(
     return df.select(*cols).mapInArrow(run, out_schema)
 
 
+# Keys that a map task folds side by side before it passes their results on.
+PARTIAL_KEYS = 100_000
+
+
+def _hashable(value):
+    """``value`` of a key column as something equal values share as a dictionary key."""
+    if isinstance(value, dict):
+        return tuple((k, _hashable(v)) for k, v in value.items())
+    if isinstance(value, list):
+        return tuple(map(_hashable, value))
+    return value
+
+
+def _folded(f: Callable, a, b):
+    return b if a is None else a if b is None else f(a, b)
+
+
 def python_reduce(
     df: DataFrame, keys: str | Sequence[str], value: str, f: Callable, value_type: T.DataType
 ) -> DataFrame:
     """Per key, fold the non-null values with ``f`` (associative and commutative).
 
-    A key whose values are all null gets null.
+    Keys may be of any type that Spark can sort, structs and arrays included. A key
+    whose values are all null gets null.
     """
     ks = [keys] if isinstance(keys, str) else list(keys)
     in_schema = df.select(*ks, value).schema
@@ -66,33 +84,44 @@ def python_reduce(
         [(fld.name, _arrow_type(fld.dataType)) for fld in partial_schema.fields]
     )
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple, object]]:
+        """Each row's key as a dictionary key, the key itself and the value."""
+        for *key, v in zip(*(batch.column(c).to_pylist() for c in [*ks, value])):
+            yield tuple(map(_hashable, key)), tuple(key), v
+
+    def as_batch(folded: Sequence[tuple[tuple, object]]) -> pa.RecordBatch:
+        columns = zip(*((*key, v) for key, v in folded)) if folded else [[] for _ in arrow_partial]
+        arrays = [pa.array(list(c), type=field.type) for c, field in zip(columns, arrow_partial)]
+        return pa.RecordBatch.from_arrays(arrays, schema=arrow_partial)
+
+    def fold_some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Fold values as they come; a key may be passed on more than once."""
         acc: dict = {}
         for batch in batches:
-            key_lists = [batch.column(k).to_pylist() for k in ks]
-            vals = batch.column(value).to_pylist()
-            for i, v in enumerate(vals):
-                k = tuple(kl[i] for kl in key_lists)
-                if v is None:
-                    acc.setdefault(k, None)
-                elif k not in acc or acc[k] is None:
-                    acc[k] = v
-                else:
-                    acc[k] = f(acc[k], v)
-        yield _rows_to_batch(acc, arrow_partial, len(ks))
-
-    partial = df.select(*ks, value).mapInArrow(combine, partial_schema)
-    # Hashing the partial rows by key brings all of a key's partials (at most
-    # one per map task) into one partition, where the same fold finishes them
-    # batch by batch: one Python call per Arrow batch, not one per key.
-    return partial.repartition(*ks).mapInArrow(combine, partial_schema)
-
-
-def _rows_to_batch(acc: dict, schema: pa.Schema, n_keys: int) -> pa.RecordBatch:
-    keys = list(acc.keys())
-    arrays = [pa.array([k[i] for k in keys], type=schema.field(i).type) for i in range(n_keys)]
-    arrays.append(pa.array([acc[k] for k in keys], type=schema.field(n_keys).type))
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+            for known, key, v in rows(batch):
+                acc[known] = (key, _folded(f, acc[known][1], v) if known in acc else v)
+            if len(acc) >= PARTIAL_KEYS:
+                yield as_batch(list(acc.values()))
+                acc = {}
+        yield as_batch(list(acc.values()))
+
+    def fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Fold rows sorted by key, holding one key at a time besides the batch."""
+        last = None
+        for batch in batches:
+            done = []
+            for known, key, v in rows(batch):
+                if last is not None and last[0] == known:
+                    last = known, key, _folded(f, last[2], v)
+                    continue
+                if last is not None:
+                    done.append(last[1:])
+                last = known, key, v
+            yield as_batch(done)
+        yield as_batch([last[1:]] if last is not None else [])
+
+    partial = df.select(*ks, value).mapInArrow(fold_some, partial_schema)
+    return partial.repartition(*ks).sortWithinPartitions(*ks).mapInArrow(fold_sorted, partial_schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

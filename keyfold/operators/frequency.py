@@ -96,10 +96,14 @@ def _symbol_counts(blocks: DataFrame, text: Column, by: Sequence[str]) -> DataFr
 
 
 def digit_counts_from_blocks(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    digits = F.when(F.col("lead"), F.col("block").cast("string")).otherwise(
-        F.lpad(F.col("block").cast("string"), 3, "0")
+    # A minus has no digits. Leaving it to the text keeps the blocks the same for
+    # digits and letters, so a plan that needs both counts them once.
+    digits = (
+        F.when(F.col("pos") == MINUS_POSITION, F.lit(""))
+        .when(F.col("lead"), F.col("block").cast("string"))
+        .otherwise(F.lpad(F.col("block").cast("string"), 3, "0"))
     )
-    return _symbol_counts(blocks.where(F.col("pos") >= 0), digits, by)
+    return _symbol_counts(blocks, digits, by)
 
 
 def letter_counts_from_blocks(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:

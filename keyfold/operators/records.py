@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.operators.ranking import exclusive_running_min
+from keyfold.session import cut_lineage
 
 
 def first_last(updates: DataFrame, key: str = "record_key") -> DataFrame:
@@ -41,15 +42,17 @@ def conflicts(updates: DataFrame, key: str = "record_key") -> DataFrame:
     record's updates that arrived after some update with a greater seq: an
     update is late when its arrival_time exceeds the minimum arrival_time of
     the updates after it in seq order, a running minimum computed by
-    :func:`exclusive_running_min` without gathering a record in one task.
+    :func:`exclusive_running_min` without gathering a record in one task. Only
+    the updates of records in the result are sorted for it.
     """
     distinct = updates.dropDuplicates(["update_id"]).select(key, "update_id", "value", "seq", "arrival_time")
     summary = distinct.groupBy(key).agg(
         F.max_by("value", "seq").alias("by_seq"),
         F.max_by("value", F.struct("arrival_time", "seq")).alias("by_arrival"),
     ).where(~F.col("by_seq").eqNullSafe(F.col("by_arrival")))
+    summary = cut_lineage(summary)
     scanned = exclusive_running_min(
-        distinct.select(key, "seq", "arrival_time"),
+        distinct.join(summary.select(key), key, "left_semi").select(key, "seq", "arrival_time"),
         value="arrival_time",
         order_by=[F.col("seq").desc()],
         partition_by=[key],

@@ -3,8 +3,8 @@
 Every reducer with a built-in aggregate form is expressed as one, so Spark
 aggregates partially on the map side and a hot key costs one row per map
 task in the shuffle. A user binary function given as a Column lambda is
-folded in two levels (per key and input partition, then per key), so no
-task holds more than one input partition of a key. Order-sensitive folds
+folded in levels (per key and short run of rows, per key and input partition,
+then per key), so no task holds more than a run of a key's rows at once. Order-sensitive folds
 live in :mod:`keyfold.operators.folding`.
 """
 
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
 
+# Rows whose values a user's binary function folds at once.
+FOLD_RUN = 4096
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -40,20 +43,22 @@ def reduce_by_key(
     ``reducer`` is either a built-in aggregate Column (``F.max("value")``),
     which Spark aggregates partially, or a binary function of two Columns
     that is associative and commutative (``lambda a, b: F.greatest(a, b)``).
-    The binary function is applied in whatever order values meet, first
-    within each input partition of a key and then across partitions. A key
-    whose values are all null gets null.
+    The binary function is applied in whatever order values meet: in runs of
+    ``FOLD_RUN`` rows of an input partition, then over the runs of a partition,
+    then across partitions. A key whose values are all null gets null.
     """
     ks, out = _keys(keys), output or value
     if isinstance(reducer, Column):
         return df.groupBy(*ks).agg(reducer.alias(out))
-    # collect_list skips nulls, so an all-null key folds an empty list to null.
-    partial = (
-        df.withColumn("_part", F.spark_partition_id())
-        .groupBy(*ks, "_part")
-        .agg(fold_array(F.collect_list(value), reducer).alias("_partial"))
+    # The low 33 bits of the id number the rows of a partition.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    folded = df.select(
+        *ks, F.col(value).alias("_value"), F.spark_partition_id().alias("_part"), F.floor(row / FOLD_RUN).alias("_run")
     )
-    return partial.groupBy(*ks).agg(fold_array(F.collect_list("_partial"), reducer).alias(out))
+    for level in (["_part", "_run"], ["_part"], []):
+        # collect_list skips nulls, so an all-null key folds an empty list to null.
+        folded = folded.groupBy(*ks, *level).agg(fold_array(F.collect_list("_value"), reducer).alias("_value"))
+    return folded.withColumnRenamed("_value", out)
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -25,16 +25,18 @@ def doc_word_totals(
 
     ``lines`` may hold replayed rows (equal ``line_id``). They are dropped by
     a shuffle on ``(doc, line_id)``, which the line id spreads evenly however
-    large one document is. Each line's words are then exploded (a line
-    without words keeps one null word, so it still counts as a line) and
-    counted per document. Spark plans the two distinct counts by shuffling on
-    ``(doc, line_id)`` and ``(doc, word)`` after a map-side partial
-    aggregate, so no task ever holds a whole document.
+    large one document is. Lines and words are summed from the line rows; distinct
+    words are counted after a shuffle on ``(doc, word)``, so no task ever holds a whole
+    document.
     """
     distinct_lines = lines.select(doc, line_id, text_col).dropDuplicates([doc, line_id])
-    per_word = distinct_lines.select(doc, line_id, F.explode_outer(text.words(F.col(text_col))).alias("_word"))
-    return per_word.groupBy(doc).agg(
-        F.count_distinct(line_id).cast("bigint").alias("lines"),
-        F.count("_word").cast("bigint").alias("words"),
-        F.count_distinct("_word").cast("bigint").alias("distinct_words"),
+    held = distinct_lines.select(doc, text.words(F.col(text_col)).alias("_words"))
+    totals = held.groupBy(doc).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("_words").isNotNull(), F.size("_words"))), F.lit(0)).cast("bigint").alias("words"),
+    )
+    words = held.select(F.col(doc).alias("_of"), F.explode(F.array_distinct("_words")).alias("_word")).distinct()
+    distinct = words.groupBy("_of").agg(F.count(F.lit(1)).alias("_distinct"))
+    return totals.join(distinct, F.col(doc).eqNullSafe(F.col("_of")), "left").select(
+        doc, "lines", "words", F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("distinct_words")
     )

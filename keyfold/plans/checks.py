@@ -17,6 +17,10 @@ from keyfold.operators import mapping, reducing
 from keyfold.sources.tables import read_table
 
 
+# Rows whose words the concatenation check joins into one string.
+CONCAT_ROWS = 1000
+
+
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows whose number of copies differs between ``a`` and ``b``.
 
@@ -62,11 +66,13 @@ def keyed_map_reduce_checks(words: DataFrame, word: str = "word") -> DataFrame:
     ).distinct()
     direct_parity = keyed.select((text.length(F.col("value")) % 2).alias("key"), F.lit("").alias("value")).distinct()
 
-    concat = reducing.reduce_by_key(keyed, "key", "value", lambda a, b: F.concat(a, b))
-    # Each key must appear once, holding exactly its words' characters.
+    # A common initial is joined in runs of rows, so that no string grows with the table.
+    runs = keyed.withColumn("run", F.floor(F.monotonically_increasing_id() / CONCAT_ROWS))
+    concat = reducing.reduce_by_key(runs, ["key", "run"], "value", lambda a, b: F.concat(a, b))
+    # Each key and run must appear once, and they must hold exactly the key's characters.
     concat_bad = multiset_difference(_char_counts(concat, "key", "value"), _char_counts(keyed, "key", "value")).select(
         "key"
-    ).unionByName(multiset_difference(concat.select("key"), keyed.select("key").distinct()).select("key"))
+    ).unionByName(concat.groupBy("key", "run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
 
     summed = reducing.reduce_by_key(lengths, "key", "value", lambda a, b: a + b)
     direct_sums = keyed.groupBy("key").agg(F.sum(text.length(F.col("value"))).alias("value"))

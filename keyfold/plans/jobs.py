@@ -203,8 +203,12 @@ def hot_key_subtract_fold(spark: SparkSession, folder: str) -> DataFrame:
     for 1, 2, 4, 8 and 16 segments."""
     values = _numbers(spark, folder).dropDuplicates(["num_id"]).select("num_id", "n")
     values = values.withColumn("_all", F.lit(1))
-    folds = folding.segmented_fold(values, "_all", "n", ["num_id"], [1, 2, 4, 8, 16])
-    return folds.select(F.col("segments").alias("partitions"), "result")
+    counts = [1, 2, 4, 8, 16]
+    folds = folding.segmented_fold(values, "_all", "n", ["num_id"], counts).select(
+        F.col("segments").alias("partitions"), "result"
+    )
+    # Every segment count has a row, also where there is nothing to fold.
+    return spark.createDataFrame([(p,) for p in counts], folds.select("partitions").schema).join(folds, "partitions", "left")
 
 
 # ---------------------------------------------------------------- digits and letters
@@ -418,8 +422,9 @@ def sort_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_characters(spark: SparkSession, folder: str) -> DataFrame:
     w = _words(spark, folder).where(text.length(F.col("word")) > 0)
-    keyed = w.select(F.lit(1).cast("bigint").alias("key"), text.last_char(F.col("word")).alias("last_char"))
-    return ordered_positions(keyed, ["last_char"]).select("position", "key", "last_char")
+    keyed = w.select(F.lit(1).cast("bigint").alias("key"), text.last_char(F.col("word")).alias("last_char"), "word_id")
+    # The word_id lets the range partition split a common last letter.
+    return ordered_positions(keyed, ["last_char", "word_id"]).select("position", "key", "last_char")
 
 
 def collision_marks_by_initial(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,18 +461,27 @@ FROM (SELECT DISTINCT * FROM words) WHERE length(word) > 0 GROUP BY 1
 """
 
 
-def words_concat_by_initial(spark: SparkSession, folder: str) -> DataFrame:
-    """Per first character, its words (one per word_id, null and empty words
-    left out) joined in word_id order with no separator, as ``joined``."""
-    w = _words(spark, folder).where(text.length(F.col("word")) > 0)
-    keyed = w.select(text.first_char(F.col("word")).alias("initial"), "word_id", "word")
-    by_initial = keyed.repartition("initial").dropDuplicates(["initial", "word_id"])
-    return reducing.concat_by_key(by_initial, "initial", "word", ["word_id"], "joined")
+# Width of the word_id ranges over which an initial's words are joined.
+CONCAT_RANGE = 1000
 
 
-WORDS_CONCAT_BY_INITIAL_SQL = """
-SELECT substring(word, 1, 1) AS initial, string_agg(word, '' ORDER BY word_id) AS joined
-FROM (SELECT DISTINCT * FROM words) WHERE length(word) > 0 GROUP BY 1
+def words_concat_by_initial_range(spark: SparkSession, folder: str, width: int = CONCAT_RANGE) -> DataFrame:
+    """Per first character and range of word_id, the words joined in word_id order.
+
+    One word per word_id; null and empty words are left out. ``first_id`` starts the
+    range, a multiple of ``width``. Ranges keep every row and task small however common an
+    initial is, and in their order they give all its words.
+    """
+    w = _words(spark, folder).where(text.length(F.col("word")) > 0).dropDuplicates(["word_id"])
+    first_id = (F.floor(F.col("word_id") / width) * width).cast("bigint").alias("first_id")
+    keyed = w.select(text.first_char(F.col("word")).alias("initial"), first_id, "word_id", "word")
+    return reducing.concat_by_key(keyed, ["initial", "first_id"], "word", ["word_id"], "joined")
+
+
+WORDS_CONCAT_BY_INITIAL_RANGE_SQL = f"""
+SELECT substring(word, 1, 1) AS initial, word_id // {CONCAT_RANGE} * {CONCAT_RANGE} AS first_id,
+       string_agg(word, '' ORDER BY word_id) AS joined
+FROM (SELECT DISTINCT * FROM words) WHERE length(word) > 0 GROUP BY 1, 2
 """
 
 

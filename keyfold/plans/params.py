@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.sources.tables import read_table
 
-# Default size and slice count when N is given without P, and for a full-size run: 10^8 in 100 slices.
+# The full-size run: 10^8 integers in 100 slices.
 DEFAULT_N = 100_000_000
 DEFAULT_P = 100
 
@@ -32,10 +32,15 @@ def largest_size(spark: SparkSession, folder: str) -> int:
 def size_and_slices(
     spark: SparkSession, folder: str, grid_id: int | None, n: int | None, partitions: int | None
 ) -> tuple[int, int]:
-    """N and P given directly, or from a run_grid row."""
-    if n is not None:
-        if n < 1 or (partitions is not None and partitions < 1):
+    """N and P given directly, or from a run_grid row.
+
+    N alone is cut into the default number of slices. P alone cuts the full size
+    into P slices.
+    """
+    if n is not None or (partitions is not None and grid_id is None):
+        size, slices = DEFAULT_N if n is None else n, DEFAULT_P if partitions is None else partitions
+        if size < 1 or slices < 1:
             raise ValueError("N and P must be positive")
-        return n, partitions or DEFAULT_P
+        return size, slices
     _, n_max, p = grid_row(spark, folder, grid_id)
     return n_max, p

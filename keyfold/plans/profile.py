@@ -156,10 +156,13 @@ def profile(values: DataFrame, column: str, order_by: Sequence[str]) -> DataFram
     """The eight-metric profile of ``column``, folded in ``order_by`` order.
 
     The whole input is one group; a constant group column lets the metric
-    tables (each one row) meet through ordinary keyed joins.
+    tables (each one row) meet through ordinary keyed joins. That group is there
+    even if the input has no rows, and then counts are 0 and the rest null.
     """
     grouped = values.withColumn("_g", F.lit(1))
     wide = profile_columns(grouped, column, ["_g"], order_by=order_by)
+    group = values.sparkSession.range(1).select(F.lit(1).alias("_g"))
+    wide = group.join(wide, "_g", "left").na.fill(0, ["rows", "count", "empty_rows"])
     return _metric_rows(wide, ["_g"]).drop("_g")
 
 
@@ -228,24 +231,12 @@ SELECT g.n_max, g.partitions, report.* FROM g, report
 
 # ------------------------------------------------------------------ ranges
 
-_FIXED_BY_APP: dict[str, dict[str, int]] = {}
+def fixed_list_metrics(spark: SparkSession) -> DataFrame:
+    """Metric rows for the hand-built lists: the folds of 10, 20, 30, 40, 50 in 2, 4 and
+    6 segments, and the last of 10, 20, 30 under one key.
 
-
-def fixed_list_metrics(spark: SparkSession) -> dict[str, int]:
-    """Folds of the hand-built list 10, 20, 30, 40, 50 in 2, 4 and 6 segments,
-    and the last of 10, 20, 30 under one key.
-
-    The lists carry their positions, so the folds need no ranking. The
-    input never changes, so the four numbers are computed once per
-    application.
+    The lists carry their positions, so the folds need no ranking.
     """
-    app = spark.sparkContext.applicationId
-    if app not in _FIXED_BY_APP:
-        _FIXED_BY_APP[app] = _compute_fixed_list_metrics(spark)
-    return dict(_FIXED_BY_APP[app])
-
-
-def _compute_fixed_list_metrics(spark: SparkSession) -> dict[str, int]:
     five = generated.from_rows(
         spark, [(1, i + 1, 5, v) for i, v in enumerate([10, 20, 30, 40, 50])],
         "key long, pos long, size long, value long",
@@ -256,15 +247,12 @@ def _compute_fixed_list_metrics(spark: SparkSession) -> dict[str, int]:
     folds = folding.fold_positioned(five, ["key"], "value", "pos", "size", [2, 4, 6])
     last = reducing.last_by_key(three, "key", "value", ["ord"])
     rows = folds.select(
-        F.concat(F.lit("fold_p"), F.col("segments").cast("string")).alias("metric"), "result"
-    ).unionByName(
-        last.select(F.lit("last_value").alias("metric"), F.col("last_value").alias("result"))
-    ).collect()
-    return {r.metric: r.result for r in rows}
-
-
-def _fixed_entries(fixed: dict[str, int]) -> list[Column]:
-    return [_metric(name, int_value=F.lit(fixed[name])) for name in FIXED_LIST_METRICS]
+        F.concat(F.lit("fold_p"), F.col("segments").cast("string")).alias("metric"), F.col("result").alias("int_value")
+    ).unionByName(last.select(F.lit("last_value").alias("metric"), F.col("last_value").alias("int_value")))
+    return rows.select(
+        "metric", F.lit(None).cast("string").alias("symbol"), F.col("int_value").cast("bigint"),
+        F.lit(None).cast("double").alias("real_value"),
+    )
 
 
 def _range_values(spark: SparkSession, sizes: Sequence[int], slices: int | None = None) -> DataFrame:
@@ -276,31 +264,25 @@ def _range_values(spark: SparkSession, sizes: Sequence[int], slices: int | None
     return out
 
 
-MAX_RUNS = 10_000
-
-
 def range_profiles(spark: SparkSession, runs: DataFrame, slices: int | None = None) -> DataFrame:
     """Parametric profiles for each ``(n_max, partitions)`` row of ``runs``.
 
-    Sizes are few (the distinct n_max of a run table) and are read to the
-    driver to build one range per size; their number is checked, and the
-    run table is broadcast under the same bound. On a range the position
-    of ``n`` is ``n`` itself, so the segmented fold needs no ranking.
+    The distinct sizes of the run table are read to the driver to build one
+    range for each. On a range the position of ``n`` is ``n`` itself, so the
+    segmented fold needs no ranking. Spark picks the joins with the run table by
+    its size.
     """
     runs = runs.select(F.col("n_max").cast("bigint"), F.col("partitions").cast("int")).distinct()
-    pairs = runs.collect()
-    if len(pairs) > MAX_RUNS:
-        raise ValueError(f"{len(pairs)} runs exceed the limit of {MAX_RUNS}")
-    sizes = sorted({r.n_max for r in pairs})
-    runs = F.broadcast(runs)
+    sizes = sorted(r.n_max for r in runs.select("n_max").distinct().collect())
     values = _range_values(spark, sizes, slices)
     wide = profile_columns(values, "n", ["n_max"], with_fold=False).join(runs, on="n_max")
     folds = folding.fold_positioned(
         values.join(runs, on="n_max"), ["n_max"], "n", "n", "n_max", "partitions", "fold"
     ).withColumnRenamed("segments", "partitions")
     wide = wide.join(folds, on=["n_max", "partitions"], how="left")
-    fixed = _fixed_entries(fixed_list_metrics(spark))
-    return _metric_rows(wide, ["n_max", "partitions"], fixed)
+    # The same few rows for every run.
+    fixed = runs.withColumn("_all", F.lit(1)).join(fixed_list_metrics(spark).withColumn("_all", F.lit(1)), "_all")
+    return _metric_rows(wide, ["n_max", "partitions"]).unionByName(fixed.drop("_all"))
 
 
 def profile_parametric(spark: SparkSession, folder: str, grid_id: int | None = None,
@@ -343,7 +325,8 @@ def profile_sweep(spark: SparkSession, folder: str, out: str | None = None,
     ids = [r.grid_id for r in pending.select("grid_id").orderBy("grid_id").collect()]
     for start in range(0, len(ids), rows_per_chunk):
         chunk = ids[start:start + rows_per_chunk]
-        rows = pending.where(F.col("grid_id").isin(chunk))
+        # From the run table itself: what is pending depends on the results, which each chunk rewrites.
+        rows = grid.where(F.col("grid_id").isin(chunk))
         reports = range_profiles(spark, rows.select("n_max", "partitions"))
         tagged = reports.join(
             F.broadcast(rows.select("grid_id", "n_max", "partitions", "pass_no")),

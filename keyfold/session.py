@@ -62,7 +62,6 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "20000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
@@ -71,8 +70,15 @@ CLUSTER_SETTINGS = {
 }
 
 
-def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
-    """Apply :data:`CLUSTER_SETTINGS` (plus ``overrides``) to a running session."""
-    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+def apply_cluster_settings(
+    spark: SparkSession, overrides: dict[str, str] | None = None, shuffle_partitions: int = 20_000
+) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` (plus ``overrides``) to a running session.
+
+    ``shuffle_partitions`` should be about the bytes of the largest shuffle divided by
+    256 MB: 20,000 suits 5 TB, and 100 TB shuffled whole need 400,000.
+    """
+    settings = {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(overrides or {})}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     checkpoint_root(spark)

@@ -4,7 +4,7 @@ Each job reads raw files with their declared schema (a file whose columns
 or types differ fails the load), keeps one row per id, and writes two
 tables in one pass: the clean rows and a quarantine of rejected rows with a
 ``reason``. Both go into one folder partitioned by ``outcome``, so the data
-is read and deduplicated once; ``<out>/outcome=clean`` is the clean table.
+is read and deduplicated once; ``<out>/outcome=clean`` holds the clean rows.
 Deduplication shuffles on the id, which is spread evenly.
 """
 
@@ -23,14 +23,6 @@ CLEAN = "clean"
 QUARANTINE = "quarantine"
 
 
-def clean_path(out: str) -> str:
-    return f"{out.rstrip('/')}/outcome={CLEAN}"
-
-
-def quarantine_path(out: str) -> str:
-    return f"{out.rstrip('/')}/outcome={QUARANTINE}"
-
-
 def split_and_write(deduped: DataFrame, reason: Column, out: str) -> None:
     """Write rows with a null ``reason`` as clean, the others to quarantine."""
     tagged = deduped.withColumn("reason", reason).withColumn(
@@ -39,14 +31,20 @@ def split_and_write(deduped: DataFrame, reason: Column, out: str) -> None:
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
 
 
+def _read_outcome(spark: SparkSession, out: str, schema: T.StructType, outcome: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Rows with one ``outcome``. The filter prunes to its folder, which is missing when it has no rows."""
+    text_fields = [T.StructField(name, T.StringType()) for name in ("reason", "outcome")]
+    stored = spark.read.schema(T.StructType([*schema.fields, *text_fields])).parquet(out)
+    return stored.where(F.col("outcome") == outcome).select(*schema.names, *extra)
+
+
 def read_clean(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """The clean table written by an ingest job (the reason column dropped)."""
-    return spark.read.schema(schema).parquet(clean_path(out))
+    return _read_outcome(spark, out, schema, CLEAN)
 
 
 def read_quarantine(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    fields = T.StructType(list(schema.fields) + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(fields).parquet(quarantine_path(out))
+    return _read_outcome(spark, out, schema, QUARANTINE, ["reason"])
 
 
 def _first_null(checks: Sequence[tuple[Column, str]]) -> Column:

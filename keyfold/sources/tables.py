@@ -7,7 +7,9 @@ query never leaves the file.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMBERS = T.StructType([
@@ -78,15 +80,34 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _files_with_an_empty_column(stored: DataFrame) -> list[str]:
+    """Files of which some column holds no value, as one that lacks the column would seem to."""
+    counts = [F.count(c).alias(c) for c in stored.columns]
+    per_file = stored.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*counts)
+    return [r["_file"] for r in per_file.where(F.least(*stored.columns) == 0).select("_file").collect()]
+
+
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read ``path`` with ``schema`` after checking the stored schema matches.
+    """Read ``path`` with ``schema`` after checking that every file's schema matches.
 
-    The check reads file footers only. Any difference in column names, order
-    or types fails the load instead of letting the reader coerce values.
+    A distributed job merges the schemas of all file footers, which shows other
+    types and further columns. A missing column reads as null, so files with a
+    column without any value are looked at one by one; there are few. Any difference
+    fails the load instead of letting the reader coerce values.
     """
-    stored = spark.read.parquet(path).schema
-    if _shape(stored) != _shape(schema):
-        raise SchemaMismatch(
-            f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"
-        )
-    return spark.read.schema(schema).parquet(path)
+
+    def check(where: str, stored: T.StructType) -> None:
+        if _shape(stored) != _shape(schema):
+            raise SchemaMismatch(f"{where}: stored columns {_shape(stored)} differ from declared {_shape(schema)}")
+
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except PySparkException as error:
+        if "MERGE_SCHEMA" not in str(error) and "merging schema" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: files differ in column types") from error
+    check(path, merged)
+    table = spark.read.schema(schema).parquet(path)
+    for file in _files_with_an_empty_column(table):
+        check(file, spark.read.parquet(file).schema)
+    return table

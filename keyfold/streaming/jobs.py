@@ -1,8 +1,8 @@
 """Streaming jobs: running counts and current record values.
 
-Input tables are read as a stream of Parquet files from a folder, the files
-of one table picked by name (``<name>*.parquet``), ``files_per_batch`` per
-micro-batch. Replayed rows are dropped by a streaming deduplication on the
+Input tables are read as a stream of Parquet files: all that match
+``<name>*.parquet`` in a folder, each one file or a folder of part files, and
+``files_per_batch`` of them per micro-batch. Replayed rows are dropped by a streaming deduplication on the
 row id, so the final stored table equals the batch result whatever the
 batch cuts or restarts. Every job runs until the available input is
 consumed, then returns its current table, compacted every ``compact_every``
@@ -20,13 +20,16 @@ from keyfold.session import fresh_folder
 from keyfold.sources.tables import SCHEMAS
 from keyfold.streaming import upsert
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch. A table of 100 TB has hundreds of thousands of part files.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of table ``name``'s files in ``folder``, with its declared schema."""
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
 
@@ -36,7 +39,7 @@ def _paths(spark: SparkSession, label: str, out: str | None, checkpoint: str | N
 
 
 def word_counts(spark: SparkSession, folder: str, out: str | None = None,
-                checkpoint: str | None = None, files_per_batch: int = 1,
+                checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
                 compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
     """Running occurrences of each word over the distinct text lines."""
     table, ckpt = _paths(spark, "stream-word-count", out, checkpoint)
@@ -56,7 +59,7 @@ def _block_counts_stream(spark, folder, files_per_batch, table, ckpt, compact_ev
 
 
 def digit_counts(spark: SparkSession, folder: str, out: str | None = None,
-                 checkpoint: str | None = None, files_per_batch: int = 1,
+                 checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
                  compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
     """Running decimal digit counts of numbers.n over distinct num_id.
 
@@ -69,7 +72,7 @@ def digit_counts(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def letter_counts(spark: SparkSession, folder: str, out: str | None = None,
-                  checkpoint: str | None = None, files_per_batch: int = 1,
+                  checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
                   compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
     """Running letter counts of the English names of numbers.n over distinct num_id."""
     table, ckpt = _paths(spark, "stream-letters", out, checkpoint)
@@ -78,7 +81,7 @@ def letter_counts(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def key_sums(spark: SparkSession, folder: str, out: str | None = None,
-             checkpoint: str | None = None, files_per_batch: int = 1,
+             checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
              compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
     """Running rows and value sums per key of keyed_pairs over distinct pair_id."""
     table, ckpt = _paths(spark, "stream-key-sums", out, checkpoint)
@@ -100,7 +103,7 @@ def _distinct_updates(spark, folder, files_per_batch) -> DataFrame:
 
 
 def latest_records(spark: SparkSession, folder: str, out: str | None = None,
-                   checkpoint: str | None = None, files_per_batch: int = 1,
+                   checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
                    compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
     """Current value of each record from the update feed.
 
@@ -120,7 +123,7 @@ def latest_records(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def ingest_updates(spark: SparkSession, folder: str, out: str | None = None,
-                   checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                   checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Clean table of distinct updates, written by an exactly-once file sink.
 
     The sink's own log records committed batches, so reading the feed again
@@ -138,7 +141,7 @@ def ingest_updates(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def merge_latest_records(spark: SparkSession, folder: str, out: str | None = None,
-                         checkpoint: str | None = None, files_per_batch: int = 1000,
+                         checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
                          compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
     """Merge the update feed into the current-state table in large batches.
 

@@ -45,6 +45,14 @@ def test_clamp_only_changes_large_values(spark):
     plain = frequency.extremes(frequency.letter_frequency(ints, "n"))
     clamped = frequency.extremes(frequency.letter_frequency(ints, "n", clamp_thousands=True))
     assert _extremes(plain) != _extremes(clamped)
+
+    def clamped_text(n):
+        return spell_int(999_000 + n % 1000 if n > 1_000_000 else n)
+
+    expected = Counter(c for n in range(990_001, 1_010_001) for c in clamped_text(n) if c.isalpha())
+    near = spark.range(990_001, 1_010_001).withColumnRenamed("id", "n")
+    got = frequency.letter_frequency(near, "n", clamp_thousands=True)
+    assert {r.symbol: r["count"] for r in got.collect()} == dict(expected)
     small = integers(spark, 1_000_000, 4)
     assert _extremes(frequency.extremes(frequency.letter_frequency(small, "n", clamp_thousands=True))) == (
         "n", 7141002, "m", 1)

@@ -39,7 +39,7 @@ PAIRS = {
     "distinct_pairs": "DISTINCT_PAIRS_SQL",
     "collision_marks_by_initial": "COLLISION_MARKS_BY_INITIAL_SQL",
     "word_lengths_by_initial": "WORD_LENGTHS_BY_INITIAL_SQL",
-    "words_concat_by_initial": "WORDS_CONCAT_BY_INITIAL_SQL",
+    "words_concat_by_initial_range": "WORDS_CONCAT_BY_INITIAL_RANGE_SQL",
     "concat_by_key": "CONCAT_BY_KEY_SQL",
     "record_first_last": "RECORD_FIRST_LAST_SQL",
     "update_conflicts": "UPDATE_CONFLICTS_SQL",
@@ -89,5 +89,7 @@ def test_initial_jobs_on_small_words(spark):
     spark.createDataFrame(rows, SCHEMAS["words"]).write.parquet(f"{folder}/words.parquet")
     lengths = {r.initial: (r.words, r.total_length) for r in jobs.word_lengths_by_initial(spark, folder).collect()}
     assert lengths == {"c": (2, 6), "d": (1, 3), "z": (1, 5)}
-    joined = {r.initial: r.joined for r in jobs.words_concat_by_initial(spark, folder).collect()}
-    assert joined == {"c": "catcow", "d": "dog", "z": "zebra"}
+    joined = {(r.initial, r.first_id): r.joined for r in jobs.words_concat_by_initial_range(spark, folder).collect()}
+    assert joined == {("c", 0): "catcow", ("d", 0): "dog", ("z", 0): "zebra"}
+    joined = {(r.initial, r.first_id): r.joined for r in jobs.words_concat_by_initial_range(spark, folder, 2).collect()}
+    assert joined == {("c", 0): "cat", ("d", 2): "dog", ("c", 2): "cow", ("z", 4): "zebra"}

@@ -17,14 +17,19 @@ from keyfold.streaming import jobs as streams
 from .helpers import rows_of
 
 
-def _split_table(src_folder: str, name: str, parts: int) -> tuple[str, list[str]]:
-    """Copy table ``name`` into ``parts`` files of consecutive rows, in a new folder."""
+def _split_table(src_folder: str, name: str, parts: int, as_folder: bool = False) -> tuple[str, list[str]]:
+    """Copy table ``name`` into ``parts`` files of consecutive rows, in a new folder.
+
+    The files lie side by side, or ``as_folder`` in one folder named like the table.
+    """
     table = pq.read_table(os.path.join(src_folder, f"{name}.parquet"))
     folder = tempfile.mkdtemp(prefix="keyfold-stream-in-")
     step = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
-        path = os.path.join(folder, f"{name}-{i:04d}.parquet.pending")
+        file = f"{name}.parquet/part-{i:04d}.parquet" if as_folder else f"{name}-{i:04d}.parquet"
+        path = os.path.join(folder, f"{file}.pending")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
         pq.write_table(table.slice(i * step, step), path)
         paths.append(path)
     return folder, paths
@@ -48,16 +53,17 @@ def _release(paths):
          lambda s, f: records.latest(read_table(s, f, "record_updates"))),
     ],
 )
-def test_stream_with_restart_equals_batch(spark, odd, name, run, batch):
-    folder, paths = _split_table(odd, name, 4)
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stream_with_restart_equals_batch(spark, odd, name, run, batch, as_folder):
+    folder, paths = _split_table(odd, name, 4, as_folder)
     work = tempfile.mkdtemp(prefix="keyfold-stream-")
     out, ckpt = f"{work}/table", f"{work}/checkpoint"
     _release(paths[:2])
-    run(spark, folder, out=out, checkpoint=ckpt)
+    run(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1)
     _release(paths[2:])
-    final = run(spark, folder, out=out, checkpoint=ckpt)
+    final = run(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1)
     # Running again with nothing new changes nothing.
-    again = run(spark, folder, out=out, checkpoint=ckpt)
+    again = run(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1)
     if batch is None:
         pairs = read_table(spark, odd, "keyed_pairs").dropDuplicates(["pair_id"])
         from pyspark.sql import functions as F
