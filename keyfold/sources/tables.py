@@ -7,6 +7,7 @@ query never leaves the file.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +103,8 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except PySparkException as error:
-        if "MERGE_SCHEMA" not in str(error) and "merging schema" not in str(error):
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         raise SchemaMismatch(f"{path}: files differ in column types") from error
     check(path, merged)

@@ -95,7 +95,12 @@ def test_reduce_by_key_folds_a_hot_key_in_runs(spark, monkeypatch):
 def test_a_common_last_letter_is_split(spark):
     folder = _new_folder()
     _write(spark, folder, "words", [(i, "ba" if i % 10 else "bo") for i in range(8_000)], files=4)
-    sizes = [r[1] for r in jobs.last_characters(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        sizes = [r[1] for r in jobs.last_characters(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(merge)
     assert max(sizes) < 8_000 / 3
 
 
