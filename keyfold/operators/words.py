@@ -35,7 +35,7 @@ def doc_word_totals(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.when(F.col("_words").isNotNull(), F.size("_words"))), F.lit(0)).cast("bigint").alias("words"),
     )
-    words = held.select(F.col(doc).alias("_of"), F.explode(F.array_distinct("_words")).alias("_word")).distinct()
+    words = held.select(F.col(doc).alias("_of"), F.explode("_words").alias("_word")).distinct()
     distinct = words.groupBy("_of").agg(F.count(F.lit(1)).alias("_distinct"))
     return totals.join(distinct, F.col(doc).eqNullSafe(F.col("_of")), "left").select(
         doc, "lines", "words", F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("distinct_words")

@@ -1,6 +1,8 @@
 """Plan checks: JVM-only jobs have no Python step, filters and columns reach
 the Parquet scan, and a hot key is not gathered by a window."""
 
+import re
+
 import pytest
 
 from keyfold.plans import jobs
@@ -63,4 +65,5 @@ def test_doc_totals_do_not_gather_documents(spark, tiny):
     plan = _plan(jobs.doc_word_totals(spark, tiny))
     # A hot document must not be gathered into one list or one task's hash map.
     assert "collect_list" not in plan and "array_distinct" not in plan
-    assert "Expand" in plan
+    # Distinct words are counted after a shuffle that also goes by word.
+    assert re.search(r"hashpartitioning\(_of#\d+, _word#\d+", plan)

@@ -111,11 +111,11 @@ def test_compacted_table_equals_batch(spark, odd, every):
     work = tempfile.mkdtemp(prefix="keyfold-stream-")
     out, ckpt = f"{work}/table", f"{work}/checkpoint"
     _release(paths[:3])
-    streams.latest_records(spark, folder, out=out, checkpoint=ckpt, compact_every=every)
+    streams.latest_records(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1, compact_every=every)
     first = upsert.latest_snapshot(spark, out)
     assert first is not None and first[0] == 2
     _release(paths[3:])
-    final = streams.latest_records(spark, folder, out=out, checkpoint=ckpt, compact_every=every)
+    final = streams.latest_records(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1, compact_every=every)
     expected = records.latest(read_table(spark, odd, "record_updates"))
     assert rows_of(final) == rows_of(expected)
     last = upsert.latest_snapshot(spark, out)
