@@ -37,12 +37,15 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
-def integer_names(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def integer_names(df: DataFrame, columns: Sequence[str], name: str, split_by: Sequence[Column] = ()) -> DataFrame:
     """Distinct rows of ``df[columns]`` in sorted order, each with its own integer.
 
     Names are unique, follow the sort order and are stored, so every later
     read sees the same ones. Repeats are removed before the sort, which keeps
-    a value that fills a third of the rows from filling one task.
+    a value that fills a third of the rows from filling one task. Long values come with
+    ``split_by``, short keys that the sort goes by first: samples of the sort keys pass through
+    the driver.
     """
-    ordered = df.select(*columns).distinct().repartitionByRange(*columns).sortWithinPartitions(*columns)
+    first = split_by or columns
+    ordered = df.select(*columns).distinct().repartitionByRange(*first).sortWithinPartitions(*split_by, *columns)
     return cut_lineage(ordered.withColumn(name, F.monotonically_increasing_id()))

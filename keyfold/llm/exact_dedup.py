@@ -51,7 +51,7 @@ def block_identities(alike: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFr
     ``norm``). Two rows agree in level and name exactly if their texts are equal.
     """
     blocks = _blocks(alike, block_chars)
-    names = integer_names(blocks, ["block"], "name")
+    names = integer_names(blocks, ["block"], "name", [F.substring("block", 1, 32), F.xxhash64("block")])
     named = cut_lineage(blocks.join(names, "block").select("row_key", "place", "name"))
     done, level = None, 0
     while True:
