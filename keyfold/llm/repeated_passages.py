@@ -146,9 +146,7 @@ def _suffixes(texts: DataFrame) -> DataFrame:
                     names=_SUFFIX,
                 )
 
-    return texts.mapInArrow(
-        run, _suffix_schema(texts)
-    )
+    return texts.mapInArrow(run, _suffix_schema(texts))
 
 
 def _id_type(docs: DataFrame) -> str:
@@ -264,7 +262,7 @@ def _single_windows(texts: DataFrame, units: DataFrame) -> DataFrame:
                 whole = _Ranges(data).hashes(start, start + WINDOW).view(np.int64)
                 ids = pa.array(np.full(len(start), row))
                 yield pa.RecordBatch.from_arrays(
-                    [_leading(data, start), whole, whole, batch.column("doc_id").take(ids), batch.column("tag").take(ids),
+                    [_leading(data, start), whole, np.zeros(len(start), np.int64), batch.column("doc_id").take(ids), batch.column("tag").take(ids),
                      start, np.ones(len(start), np.int32), np.zeros(len(start), np.int32)],
                     names=_SUFFIX,
                 )
@@ -285,7 +283,7 @@ def _with_units(texts: DataFrame, units: DataFrame, how: str = "inner") -> DataF
 
 def _across_borders(edges: DataFrame) -> DataFrame:
     """Single windows from the edges of partitions that equal an earlier one there."""
-    order = Window.partitionBy("lead", "unit").orderBy("doc_id", "tag", "start")
+    order = Window.partitionBy("lead", "gram").orderBy("doc_id", "tag", "start")
     return edges.withColumn("place", F.row_number().over(order)).filter("place > 1").drop("place")
 
 
@@ -311,9 +309,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text, and repeated rows count as one text with the same result. An empty table gives no
     rows.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "doc_id", F.hash("text").alias("tag"), "text"
-    )
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    # Tells apart rows that share a doc_id. Where none do, a constant keeps shuffles smaller.
+    shared = not docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty()
+    texts = texts.select("doc_id", (F.hash("text") if shared else F.lit(0)).alias("tag"), "text")
     first = cut_lineage(
         _compared(_suffixes(texts)).groupBy("doc_id", "tag").agg(
             F.collect_list(F.when(~F.col("open"), F.struct("start", "windows"))).alias("repeats"),
