@@ -154,6 +154,41 @@ def extremes(freq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out if by else out.where(F.col("most_count").isNotNull())
 
 
+def _extremes_by_text(df: DataFrame, text: Column, symbols: str, by: Sequence[str]) -> DataFrame:
+    """Most and least frequent of ``symbols`` in ``text`` per group, by one sum for each symbol.
+
+    With many groups, counts per block and symbol are nearly as many as the rows. Sums
+    are one row per group and task, and need a single shuffle.
+    """
+    texts = df.select(*by, text.alias("_text")).where(F.col("_text").isNotNull())
+    without = {s: F.replace(F.col("_text"), F.lit(s), F.lit("")) for s in symbols}
+    sums = texts.groupBy(*by).agg(
+        *[F.sum(F.octet_length("_text") - F.octet_length(rest)).alias(f"_n_{s}") for s, rest in without.items()]
+    )
+    counts = F.array(*[F.struct(F.col(f"_n_{s}").alias("count"), F.lit(s).alias("symbol")) for s in symbols])
+    held = F.filter(counts, lambda c: c["count"] > 0)
+    most = F.array_min(F.transform(held, lambda c: F.struct((-c["count"]).alias("count"), c["symbol"].alias("symbol"))))
+    return (
+        sums.select(*by, most.alias("_most"), F.array_min(held).alias("_least"))
+        .where(F.col("_most").isNotNull())
+        .select(
+            *by,
+            F.col("_most.symbol").alias("most_symbol"), (-F.col("_most.count")).alias("most_count"),
+            F.col("_least.symbol").alias("least_symbol"), F.col("_least.count").alias("least_count"),
+        )
+    )
+
+
+def digit_extremes_by(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """:func:`extremes` of the digits of ``column`` for many groups."""
+    return _extremes_by_text(df, F.col(column).cast("string"), "0123456789", by)
+
+
+def letter_extremes_by(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """:func:`extremes` of the letters in the English names of ``column`` for many groups."""
+    return _extremes_by_text(df, spelling.spell(F.col(column)), "abcdefghijklmnopqrstuvwxyz", by)
+
+
 def most_frequent(freq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., symbol, count)`` of the most frequent symbol per group."""
     return extremes(freq, by).select(

@@ -273,13 +273,11 @@ LEAST_FREQUENT_SQL = _SLICE_DIGITS_SQL + (
 
 
 def digit_extremes_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    freq = frequency.digit_frequency(_distinct_pairs(spark, folder), "value", by=["key"])
-    return frequency.extremes(freq, ["key"])
+    return frequency.digit_extremes_by(_distinct_pairs(spark, folder), "value", ["key"])
 
 
 def letter_extremes_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    freq = frequency.letter_frequency(_distinct_pairs(spark, folder), "value", by=["key"])
-    return frequency.extremes(freq, ["key"])
+    return frequency.letter_extremes_by(_distinct_pairs(spark, folder), "value", ["key"])
 
 
 def spell_numbers(spark: SparkSession, folder: str) -> DataFrame:

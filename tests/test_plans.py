@@ -67,3 +67,8 @@ def test_doc_totals_do_not_gather_documents(spark, tiny):
     assert "collect_list" not in plan and "array_distinct" not in plan
     # Distinct words are counted after a shuffle that also goes by word.
     assert re.search(r"hashpartitioning\(_of#\d+, _word#\d+", plan)
+
+
+@pytest.mark.parametrize("job", ["letter_extremes_by_key", "digit_extremes_by_key"])
+def test_extremes_per_key_shuffle_once_after_replay_removal(spark, tiny, job):
+    assert _plan(getattr(jobs, job)(spark, tiny)).count("Exchange hashpartitioning") == 2
