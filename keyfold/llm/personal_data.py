@@ -220,8 +220,15 @@ def _chains(text: str) -> list[list[re.Match]]:
     return chains
 
 
-# Digits that a span must have to count.
-_DIGIT_COUNTS = {"email": range(0, 64), "ip": range(4, 13), "card": range(14, 20), "phone": range(7, 16)}
+# Digits that a number of each kind has.
+_DIGIT_COUNTS = {"ip": range(4, 13), "card": range(14, 20), "phone": range(7, 16)}
+
+
+def _can_be(kind: str, piece: str) -> bool:
+    """Whether ``piece`` has the characters of its ``kind``: an at sign in an address, digits and no letters in a number."""
+    if kind == "email":
+        return "@" in piece
+    return len(_NOT_DIGIT.sub("", piece)) in _DIGIT_COUNTS[kind] and not any(c.isalpha() for c in piece)
 
 
 def chain_spans(texts: Sequence[str], chain: Chain) -> list[list[Span]]:
@@ -237,8 +244,7 @@ def chain_spans(texts: Sequence[str], chain: Chain) -> list[list[Span]]:
                 start, end = words[0].start(), words[-1].end()
                 start += len(texts[i][start:end]) - len(texts[i][start:end].lstrip(_TRIM))
                 end = start + len(texts[i][start:end].rstrip(_TRIM))
-                digits = len(_NOT_DIGIT.sub("", texts[i][start:end]))
-                if label and digits in _DIGIT_COUNTS[LABELS[label]]:
+                if label and _can_be(LABELS[label], texts[i][start:end]):
                     spans[i].append((start, LABELS[label], end))
     return spans
 

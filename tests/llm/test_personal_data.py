@@ -60,8 +60,10 @@ def test_chain_finds_numbers_in_other_forms():
     assert [[(text[s:e], kind) for s, kind, e in spans] for (text, *_), spans in zip(held_out, found)] == [
         [(piece, kind)] for _, piece, kind in held_out
     ]
-    clean = ["chapter 12 has 340 pages from 2021", "version 3.1 came out at 11:15", "they sold 20 or 30 boxes at 4.50 each"]
-    assert personal_data.chain_spans(clean, chain) == [[], [], []]
+    clean = ["chapter 12 has 340 pages from 2021", "version 3.1 came out at 11:15", "they sold 20 or 30 boxes at 4.50 each",
+             'token = "cb1a9fee807a05366fcb8b6c95c7c565ede51a72" here', "see @else7 or a1b2c3d4e5f6a7b8"]
+    assert [[x for x in found if x[1] != "email"] for found in personal_data.chain_spans(clean, chain)] == [[]] * 5
+    assert personal_data.chain_spans(clean[:4], chain) == [[]] * 4
 
 
 def test_viterbi_finds_the_best_path():
