@@ -119,7 +119,7 @@ def partition_sensitivity_by_layout(spark: SparkSession, folder: str) -> DataFra
 
 
 def search_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write and return an inverted index of the text lines.
+    """Write an inverted index of the text lines to a new folder, and return it.
 
     One row per word and document: ``occurrences``, the ``lines`` that hold the word, the
     number of ``docs`` with it, and its tf-idf ``weight``.
@@ -137,7 +137,7 @@ def search_index(spark: SparkSession, folder: str, out: str | None = None) -> Da
         (F.col("occurrences") * F.log(F.col("total") / F.col("docs"))).alias("weight"),
     )
     path = out or fresh_folder(spark, "search-index")
-    index.write.mode("overwrite").parquet(path)
+    index.write.parquet(path)
     return spark.read.schema(index.schema).parquet(path)
 
 
