@@ -183,7 +183,7 @@ def _compared(suffixes: DataFrame) -> DataFrame:
     true for the first suffix of a unit if another unit shares its gram and one side of it, or if the
     gram is the first or last of its partition.
     """
-    keys = ["lead", "gram", "unit", "doc_id", "tag", "start"]
+    keys = ["lead", "gram", "unit", "doc_id", "tag", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def marked(rows: pa.RecordBatch, opened: bool) -> pa.RecordBatch:
@@ -221,7 +221,12 @@ def _compared(suffixes: DataFrame) -> DataFrame:
         if waiting is not None:
             yield marked(_opened(waiting, np.zeros(waiting.num_rows, bool), np.ones(waiting.num_rows, bool)), True)
 
-    return suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
+    # Start and number of windows (below 128) travel as one column, in the order of the start.
+    packed = suffixes.select(*keys[:-1], (F.col("start") * 128 + F.col("windows")).alias("place"), "around")
+    dealt = packed.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        *keys[:-1], F.shiftright("place", 7).alias("start"), F.col("place").bitwiseAND(127).cast("int").alias("windows"), "around"
+    )
+    return dealt.mapInArrow(
         run, f"{_suffix_schema(suffixes)}, open boolean"
     )
 
