@@ -17,6 +17,11 @@ first round, all texts of a bucket are compared with the one that shares most
 buckets with others. As long as a bucket holds several components, each of its texts
 is compared with the leading text of the next component there. Rounds go on until
 one finds no new link.
+
+What is left are buckets of texts that mostly aren't similar enough, such as pages made
+from one template. There, every pair of texts in different components is ruled out or
+compared. Put each text's shingles in one common order, rare ones first: two similar
+texts must share one near the start, where a template's shingles don't stand.
 """
 
 from __future__ import annotations
@@ -165,12 +170,16 @@ def _star_pairs(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     return ranked.join(leaders, "bucket").select(text.alias("text"), "other")
 
 
-def _next_pairs(buckets: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
-    """Each text of a bucket that holds several components with the leading text of the next one there."""
-    labelled = texts.join(components, "node", "left").select(
+def _labelled(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """``node``, ``shingles`` and ``component`` of each text; one without links is its own component."""
+    return texts.join(components, "node", "left").select(
         "node", "shingles", F.coalesce("component", "node").alias("component")
     )
-    placed = cut_lineage(buckets.join(labelled, "node"))
+
+
+def _next_pairs(buckets: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Each text of a bucket that holds several components with the leading text of the next one there."""
+    placed = cut_lineage(buckets.join(_labelled(texts, components), "node"))
     text = F.struct("node", "shingles")
     within = placed.groupBy("bucket", "component").agg(F.min(text).alias("lead"))
     around = Window.partitionBy("bucket")
@@ -184,6 +193,43 @@ def _next_pairs(buckets: DataFrame, texts: DataFrame, components: DataFrame) ->
     return placed.join(ring, ["bucket", "component"]).select(text.alias("text"), "other")
 
 
+def _remaining_pairs(
+    buckets: DataFrame, texts: DataFrame, components: DataFrame, sets: DataFrame, similarity: float
+) -> DataFrame:
+    """All pairs (``u``, ``v``) of different components in a bucket that can have the similarity.
+
+    Buckets of up to three texts are left out: :func:`_next_pairs` gives all their pairs.
+    Similar texts of different buckets may be among the pairs too.
+    """
+    labelled = _labelled(texts, components)
+    several = F.min("component") < F.max("component")
+    mixed = (
+        buckets.join(labelled, "node").groupBy("bucket")
+        .agg(several.alias("several"), F.count(F.lit(1)).alias("size")).filter("several AND size > 3").select("bucket")
+    )
+    nodes = buckets.join(mixed, "bucket").select("node").distinct()
+    held = cut_lineage(sets.join(labelled.join(nodes, "node"), "node").dropDuplicates(["node"]))
+    items = held.select("node", "component", "shingles", F.explode("set").alias("shingle"))
+    # Shingles of a single component come first in the order; no pair shares them.
+    shared = items.groupBy("shingle").agg(several.alias("several"), F.count(F.lit(1)).alias("texts")).filter("several")
+    ordered = items.join(shared, "shingle").groupBy("node", "component", "shingles").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common")
+    )
+    # Shingles from this one on, which bound what a pair can share if it is their first common one.
+    left = F.size("common") - F.col("place")
+    starts = cut_lineage(
+        ordered.select("*", F.posexplode("common").alias("place", "item"))
+        .select("node", "component", "shingles", F.col("item.shingle").alias("shingle"), left.alias("left"))
+        .filter(F.col("left") >= similarity * F.col("shingles") - 1e-6)
+    )
+    u, v = (starts.select("shingle", F.struct("node", "component", "shingles", "left").alias(name)) for name in "uv")
+    enough = (1 + similarity) * F.least("u.left", "v.left") >= similarity * (F.col("u.shingles") + F.col("v.shingles")) - 1e-6
+    return (
+        u.join(v, "shingle").filter((F.col("u.component") < F.col("v.component")) & enough)
+        .select(F.col("u.node").alias("u"), F.col("v.node").alias("v")).distinct()
+    )
+
+
 def _candidates(pairs: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs whose numbers of shingles allow the similarity."""
     sizes = F.col("text.shingles"), F.col("other.shingles")
@@ -225,6 +271,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             break
         links = links.unionByName(found)
         components = cut_lineage(connected_components(links))
+    found = cut_lineage(_similar(_remaining_pairs(buckets, shared, components, sets, similarity), sets, similarity))
+    if not found.isEmpty():
+        components = cut_lineage(connected_components(links.unionByName(found)))
 
     labelled = cut_lineage(
         texts.select("text_key", "node").join(components, "node", "left")

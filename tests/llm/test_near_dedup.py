@@ -51,6 +51,17 @@ def test_classes_are_those_of_all_pairs(spark):
     assert sum(r.kept for r in found) == len(set(classes(rows).values()))
 
 
+def test_links_within_a_large_family_of_less_similar_pages(spark):
+    # Pages of one template share 79% of their shingles; every fifth has a copy that is just similar enough.
+    template = prose(900, 264)
+    rows = [(i, f"{template} {prose(1000 + i, 35)}") for i in range(200)]
+    rows += [(1000 + i, f"{template} {prose(1000 + i, 5)} {prose(2000 + i, 30)}") for i in range(0, 200, 5)]
+    expected = classes(rows)
+    assert len(set(expected.values())) == 200
+    found = near_dedup.near_duplicates(documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == expected
+
+
 def test_signatures_estimate_probability_jaccard():
     draw = np.random.default_rng(5)
     hashes = draw.integers(0, 2**63, 900, np.uint64)
