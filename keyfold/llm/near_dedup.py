@@ -97,10 +97,10 @@ def signatures(docs: DataFrame, bands: int = BANDS, band_registers: int = BAND_R
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=1 << 20):
-            hashes, text, counts = weighted_shingles(batch.column("text"))
+            hashes, text, _ = weighted_shingles(batch.column("text"))
             rows = batch.num_rows
-            # A shingle that repeats weighs more, but not so much that it hides the others.
-            signed = prob_min_hash(hashes, text, 1 + np.log(counts), rows, bands * band_registers)
+            # Links compare sets, so a shingle that repeats weighs no more than others.
+            signed = prob_min_hash(hashes, text, np.ones(len(hashes)), rows, bands * band_registers)
             distinct = np.bincount(text, minlength=rows)
             keys = band_keys(signed, bands)[distinct > 0]
             edges = np.concatenate([[0], np.cumsum((distinct > 0) * bands)])

@@ -62,6 +62,12 @@ def test_links_within_a_large_family_of_less_similar_pages(spark):
     assert {r.doc_id: r.class_id for r in found} == expected
 
 
+def test_repeats_do_not_hide_what_texts_share(spark):
+    rows = [(2 * i + k, f"{prose(i, 400)} " + f"{prose(2000 + 2 * i + k, 38)} " * 50) for i in range(20) for k in range(2)]
+    found = near_dedup.near_duplicates(documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes(rows) == {i: i - i % 2 for i, _ in rows}
+
+
 def test_signatures_estimate_probability_jaccard():
     draw = np.random.default_rng(5)
     hashes = draw.integers(0, 2**63, 900, np.uint64)
