@@ -5,9 +5,8 @@ normalised and hashed, the distinct documents that hold it are counted per host,
 and lines above the limit are removed. A document of which too little is left is
 rejected, as is one that fails the simpler rules on length and repetition.
 
-Copies of one document are not boilerplate, so they count once: what is counted
-is the different company a line is found in, given by the smallest hash among
-the document's other lines. An edit elsewhere in a copy rarely changes it.
+Copies of one document are not boilerplate, so they count once: documents are told
+apart by a hash of all their normalised lines.
 
 Text is read once, by Arrow batch; after that only hashes and counts move. Counts
 are combined before each shuffle, and the line table is joined from storage so
@@ -59,44 +58,42 @@ def line_hashes(lines: list[str]) -> list[int]:
 
 
 def text_measures(text: str) -> tuple:
-    """The six counts of a text, and its distinct lines with a word: first place, hash, company and words."""
+    """The counts of a text, a hash of all its lines, and each line with a word: place, hash and words."""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     lines = [(i, line) for i, line in enumerate(text.split("\n")) if line.strip(ASCII_SPACE)]
     hashes = line_hashes([line for _, line in lines])
-    least = sorted(set(hashes))[:2]
-    found = [
-        (i, h, least[h == least[0]] if len(least) > 1 else 0, len(line.encode("utf-8", "surrogatepass").split()))
-        for (i, line), h in zip(lines, hashes)
-    ]
+    whole = blake2b(b"".join(h.to_bytes(8, "little", signed=True) for h in hashes), digest_size=8).digest()
+    found = [(i, h, len(line.encode("utf-8", "surrogatepass").split())) for (i, line), h in zip(lines, hashes)]
     return (
         len(words),
         len(text) - sum(map(text.count, ASCII_SPACE)),
         len(data) - len(data.translate(None, SYMBOLS)),
         len(lines) - len({line for _, line in lines}),
         repeated_words(words),
+        int.from_bytes(whole, "little", signed=True),
         found,
     )
 
 
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "lines array<struct<place: int, line: bigint, company: bigint, words: int>>"
-)
-_LINES = pa.list_(
-    pa.struct([("place", pa.int32()), ("line", pa.int64()), ("company", pa.int64()), ("words", pa.int32())])
+    "document bigint, lines array<struct<place: int, line: bigint, words: int>>"
 )
+_LINES = pa.list_(pa.struct([("place", pa.int32()), ("line", pa.int64()), ("words", pa.int32())]))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_measures(x.as_py() or "") for x in batch.column("text")]
-            *counts, lines = zip(*rows) if rows else [[]] * 6
-            lines = [[dict(zip(("place", "line", "company", "words"), x)) for x in row] for row in lines]
+            *counts, lines = zip(*rows) if rows else [[]] * 7
+            lines = [[dict(zip(("place", "line", "words"), x)) for x in row] for row in lines]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("host"), *(pa.array(c, pa.int64()) for c in counts), pa.array(lines, _LINES)],
-                names=["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
+                names=[
+                    "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "document", "lines"
+                ],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -119,9 +116,9 @@ def line_frequency_rules(
     host. Repeated rows are judged alike. An empty table gives no rows.
     """
     rows = cut_lineage(_measured(docs).withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
+    lines = rows.select("row", "host", "document", F.explode("lines").alias("l")).select("row", "host", "document", "l.*")
     common = cut_lineage(
-        lines.groupBy("host", "line", "company").agg(F.count(F.lit(1)))
+        lines.select("host", "line", "document").distinct()
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
         .filter(F.col("documents") > max_documents).select("host", "line")
     )
@@ -130,7 +127,7 @@ def line_frequency_rules(
     )
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
-    return rows.drop("lines", "host").join(removed, "row", "left").select(
+    return rows.drop("lines", "host", "document").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (left >= min_left * F.col("n_words"))).alias("kept"),

@@ -50,5 +50,15 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     assert 100 not in texts
 
 
+def test_pages_with_many_shared_lines_count_as_different_documents(spark):
+    # Header, menu and footer of ten lines around two lines of each page's own.
+    shared = [prose(700 + i, 6) for i in range(10)]
+    pages = [(i, "\n".join([*shared[:6], prose(i, 8), prose(800 + i, 8), *shared[6:]]), "a") for i in range(21)]
+    found = line_frequency.line_frequency_rules(documents(spark, pages), max_documents=20, min_left=0.3).collect()
+    assert all(r.removed_lines == [0, 1, 2, 3, 4, 5, 8, 9, 10, 11] and not r.kept for r in found)
+    fewer = line_frequency.line_frequency_rules(documents(spark, pages[:20]), max_documents=20).collect()
+    assert all(r.removed_lines == [] for r in fewer)
+
+
 def test_empty_table(spark):
     assert line_frequency.line_frequency_rules(spark.createDataFrame([], SCHEMA)).count() == 0
