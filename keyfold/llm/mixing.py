@@ -178,24 +178,22 @@ _QUOTAS = T.StructType([
 def draw_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents that ``mix`` (from :func:`mix_sources` over ``docs``) takes, with the columns of ``docs``.
 
-    A document taken twice gives two rows. One that is taken in part ends after
-    that many words, with its white space kept. Rows that share a doc_id are taken
-    in the same proportion. Documents without words take no part in a mix and are
-    left out.
+    Documents are taken whole, and one taken twice gives two rows. The document at the
+    end of a shard's quota is taken if at least half of it is within the quota, so a source
+    stays within about half a document per shard of its target. Rows that share a doc_id
+    are taken in the same proportion. Documents without words take no part in a mix and
+    are left out.
     """
     shares = mix.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")).alias("_mix_id")).agg(
-        F.try_divide(F.sum("taken"), F.sum("size")).alias("_mix_share")
+        F.try_divide(F.sum("taken"), F.sum("size")).alias("_mix_share"), F.count(F.lit(1)).alias("_mix_rows")
     ).filter("_mix_share > 0")
     rows = docs.withColumn("_mix_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))).join(shares, "_mix_id")
-    copies = F.expr("sequence(1, cast(ceil(_mix_share - 1e-9) as int))")
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    part = F.col("_mix_share") - F.col("_mix_copy") + 1
-    kept = F.slice(words, F.lit(1), F.round(part * F.size(words)).cast("int"))
-    cut = F.when(part > 1 - 1e-9, F.col("text")).otherwise(F.array_join(kept, ""))
+    # Rows that share an id differ in where they are rounded up, so that some of them are taken and not all or none.
+    even = (F.pmod(F.xxhash64(F.lit(SEED), "text"), F.lit(1000)) + 0.5) / 1000
+    copies = F.floor(F.col("_mix_share") + F.when(F.col("_mix_rows") == 1, 0.5).otherwise(even) + 1e-9).cast("int")
     return (
-        rows.withColumn("_mix_copy", F.explode(copies))
-        .withColumn("text", cut)
-        .filter(F.col("text") != "")
+        rows.filter(count_words(F.col("text")) > 0)
+        .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), copies)))
         .select(*docs.columns)
     )
 

@@ -46,13 +46,17 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
 
 
-def test_drawn_documents_hold_the_words_taken(spark):
+def test_drawn_documents_are_whole_and_hold_about_the_words_taken(spark):
     docs = documents(spark, [(i, prose(i, 40) + "\n x", "ab"[i % 5 == 0]) for i in range(100)])
     mix = mixing.mix_sources(docs)
-    taken = sum(r.taken for r in mix.collect())
     drawn = mixing.draw_mix(docs, mix)
     assert drawn.columns == docs.columns
-    assert sum(len(r.text.split()) for r in drawn.collect()) == taken
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = drawn.collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    for source in "ab":
+        taken = sum(r.taken for r in mix.collect() if r.source == source)
+        assert abs(sum(len(r.text.split()) for r in rows if r.source == source) - taken) <= 41 / 2
 
 
 def test_odd_rows(spark):
