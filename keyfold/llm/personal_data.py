@@ -231,6 +231,49 @@ def _can_be(kind: str, piece: str) -> bool:
     return len(_NOT_DIGIT.sub("", piece)) in _DIGIT_COUNTS[kind] and not any(c.isalpha() for c in piece)
 
 
+# Words that one item of a kind may have, and the digits that longer ones mostly have.
+_MOST_WORDS = {"email": 1, "ip": 1, "card": 19, "phone": 15}
+_USUAL_DIGITS = {"card": 16, "phone": 10}
+
+
+def _items(text: str, kind: str, words: Sequence[re.Match]) -> list[Span]:
+    """The single items of a ``kind`` in neighbouring ``words``.
+
+    Cuts at word borders so that as few words as possible are left out and the items have
+    about the usual number of digits. An item ends at a comma or semicolon, and holds
+    at most one word that could be an item by itself.
+    """
+
+    def trimmed(first: int, last: int) -> tuple[int, int]:
+        start, end = words[first].start(), words[last].end()
+        start += len(text[start:end]) - len(text[start:end].lstrip(_TRIM))
+        return start, start + len(text[start:end].rstrip(_TRIM))
+
+    alone = [_can_be(kind, text[slice(*trimmed(i, i))]) for i in range(len(words))]
+    # For the words from each place on: words left out, distance from the usual digits, and the first item's last word.
+    best: list[tuple[int, int, int]] = [(0, 0, -1)] * (len(words) + 1)
+    for i in range(len(words) - 1, -1, -1):
+        best[i] = (best[i + 1][0] + 1, best[i + 1][1], -1)
+        for j in range(i, min(len(words), i + _MOST_WORDS[kind])):
+            if sum(alone[i : j + 1]) > 1:
+                break
+            piece = text[slice(*trimmed(i, j))]
+            if _can_be(kind, piece):
+                digits = len(_NOT_DIGIT.sub("", piece))
+                off = (digits - _USUAL_DIGITS.get(kind, digits)) ** 2
+                best[i] = min(best[i], (best[j + 1][0], best[j + 1][1] + off, j))
+            if words[j][0][-1] in ",;":
+                break
+    spans, i = [], 0
+    while i < len(words):
+        last = best[i][2]
+        if last >= 0:
+            start, end = trimmed(i, last)
+            spans.append((start, kind, end))
+        i = max(i, last) + 1
+    return spans
+
+
 def chain_spans(texts: Sequence[str], chain: Chain) -> list[list[Span]]:
     """Personal data that ``chain`` sees in each text."""
     runs = [(i, run) for i, text in enumerate(texts) for run in _chains(text)]
@@ -240,12 +283,8 @@ def chain_spans(texts: Sequence[str], chain: Chain) -> list[list[Span]]:
         scores = np.array([chain.scores([w[0] for w in run]) for _, run in same])
         for (i, run), labels in zip(same, viterbi(scores, chain.transition)):
             for label, part in groupby(zip(labels, run), key=lambda x: x[0]):
-                words = [w for _, w in part]
-                start, end = words[0].start(), words[-1].end()
-                start += len(texts[i][start:end]) - len(texts[i][start:end].lstrip(_TRIM))
-                end = start + len(texts[i][start:end].rstrip(_TRIM))
-                if label and _can_be(LABELS[label], texts[i][start:end]):
-                    spans[i].append((start, LABELS[label], end))
+                if label:
+                    spans[i] += _items(texts[i], LABELS[label], [w for _, w in part])
     return spans
 
 

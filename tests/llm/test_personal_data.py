@@ -66,6 +66,19 @@ def test_chain_finds_numbers_in_other_forms():
     assert personal_data.chain_spans(clean[:4], chain) == [[]] * 4
 
 
+@pytest.mark.parametrize(
+    "text, kind, items",
+    [
+        ("call 212-555-0188, 212-555-0177", "phone", ["212-555-0188", "212-555-0177"]),
+        ("call (212) 555-0143 (303) 555-0100 now", "phone", ["(212) 555-0143", "(303) 555-0100"]),
+        ("paid with 4111 1111 1111 1111 5500 0000 0000 0004 then", "card", ["4111 1111 1111 1111", "5500 0000 0000 0004"]),
+    ],
+)
+def test_numbers_side_by_side(text, kind, items):
+    found = personal_data.chain_spans([text], personal_data.train_chain())[0]
+    assert [(k, text[s:e]) for s, k, e in found] == [(kind, item) for item in items]
+
+
 def test_viterbi_finds_the_best_path():
     draw = np.random.default_rng(2)
     scores, moves = draw.normal(size=(5, 4, 3)), draw.normal(size=(3, 3))
