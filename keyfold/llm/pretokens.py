@@ -60,25 +60,27 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
             first = end
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, punctuation: bool) -> np.ndarray:
     """Places in UTF-8 ``data`` where a blank follows a visible character, or
-    sentence punctuation follows an ASCII letter."""
+    (with ``punctuation``) sentence punctuation follows an ASCII letter."""
     blanks = np.flatnonzero(data == 0x20)
     last, lead = data[blanks - 1], data[blanks - 2]
     # A visible ASCII character, or a two-byte letter from U+00C0 on.
     blanks = blanks[((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (lead >= 0xC3) & (lead <= 0xDF))]
+    if not punctuation:
+        return blanks
     marks = np.flatnonzero(PUNCTUATION[data])
     letter = data[marks - 1] | 0x20
     return np.concatenate([blanks, marks[(letter >= ord("a")) & (letter <= ord("z"))]])
 
 
-def pre_tokens(texts: pa.Array) -> PreTokens:
-    """Pre-tokens of ``texts``; an empty text has none."""
+def pre_tokens(texts: pa.Array, punctuation: bool = True) -> PreTokens:
+    """Pre-tokens of ``texts``; an empty text has none. Without ``punctuation``, it stays with the word before it."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return PreTokens(np.zeros(0, np.int64), [], np.zeros(len(offsets), np.int64))
     cut = np.zeros(len(data), bool)
-    cut[_cuts(data)] = True
+    cut[_cuts(data, punctuation)] = True
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     places = np.flatnonzero(cut)
     edges = np.append(places, len(data)).astype(np.int32)
