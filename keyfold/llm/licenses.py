@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from keyfold.llm.documents import lower_ascii, read_documents, text_or_empty
 from keyfold.llm.matches import let, match_spans, scan
 
-# Characters that stand between words, in lower-cased and in any text.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Characters that stand between words: all of ASCII but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+# Every notice holds one of these: a word for licence, or a short name that needs none.
+TRIGGERS = ("licen", "cc", "gpl", "creative commons")
 
 
 class Rule(NamedTuple):
-    """``pattern`` matches lower-case words with one blank between them; one of them is ``keyword``."""
+    """``pattern`` matches lower-case words with one blank between them; every match holds the word or words ``keyword``."""
 
     label: str
     keyword: str
@@ -37,55 +40,57 @@ class Rule(NamedTuple):
 
 # Phrases that always count, also within longer matches.
 PHRASES = (
-    Rule("mit", "mit", "under the mit license", 1.0),
-    Rule("apache-2", "apache", "apache license version 2", 1.0),
-    Rule("cc-by-nc", "cc", "cc by nc", 1.0),
+    Rule("mit", "mit license", "under the mit license", 1.0),
+    Rule("apache-2", "apache license", "apache license version 2", 1.0),
+    Rule("cc-by-nc", "cc by nc", "cc by nc", 1.0),
 )
 
 L = "licen[sc]e"
 GNU = "(?:gnu )?"
-# Label, keyword and pattern of each licence's name. A keyword is a word that every match holds.
+# Label, keyword and pattern of each licence's name.
 NAMES = (
     ("agpl", "affero", f"{GNU}affero (?:general )?public {L}"),
     ("agpl", "agpl", f"{GNU}agpl"),
     ("lgpl", "lesser", f"{GNU}lesser (?:general )?public {L}"),
     ("lgpl", "library", f"{GNU}library (?:general )?public {L}"),
     ("lgpl", "lgpl", f"{GNU}lgpl"),
-    ("gpl", "general", f"{GNU}general public {L}"),
+    ("gpl", "general public", f"{GNU}general public {L}"),
     ("gpl", "gpl", f"{GNU}gpl"),
-    ("gfdl", "documentation", f"{GNU}free documentation {L}"),
+    ("gfdl", "free documentation", f"{GNU}free documentation {L}"),
     ("gfdl", "gfdl", f"{GNU}gfdl"),
     ("apache", "apache", f"apache(?: software)?(?: {L})?"),
-    ("mpl", "mozilla", f"mozilla public {L}"),
+    ("mpl", "mozilla public", f"mozilla public {L}"),
     ("mpl", "mpl", "mpl"),
-    ("epl", "eclipse", f"eclipse public {L}"),
+    ("epl", "eclipse public", f"eclipse public {L}"),
     ("epl", "epl", "epl"),
-    ("edl", "eclipse", f"eclipse distribution {L}"),
-    ("eupl", "european", f"european union public {L}"),
+    ("edl", "eclipse distribution", f"eclipse distribution {L}"),
+    ("eupl", "european union public", f"european union public {L}"),
     ("eupl", "eupl", "eupl"),
-    ("cddl", "common", f"common development and distribution {L}"),
+    ("cddl", "common development and distribution", f"common development and distribution {L}"),
     ("cddl", "cddl", "cddl"),
-    ("cpl", "common", f"common public {L}"),
-    ("cpal", "common", f"common public attribution {L}"),
+    ("cpl", "common public", f"common public {L}"),
+    ("cpal", "common public attribution", f"common public attribution {L}"),
     ("cecill-b", "cecill", f"cecill b(?: {L})?"),
     ("cecill-c", "cecill", f"cecill c(?: {L})?"),
     ("cecill", "cecill", f"cecill(?: {L})?"),
     ("artistic", "artistic", f"(?:perl )?artistic {L}"),
-    ("afl", "academic", f"academic free {L}"),
-    ("osl", "open", f"open software {L}"),
-    ("ofl", "font", f"(?:sil )?open font {L}"),
+    ("afl", "academic free", f"academic free {L}"),
+    ("osl", "open software", f"open software {L}"),
+    ("ofl", "open font", f"(?:sil )?open font {L}"),
     ("ofl", "ofl", "(?:sil )?ofl"),
     ("odbl", "database", f"open (?:data commons open )?database {L}"),
     ("odbl", "odbl", "odbl"),
-    ("odc-by", "commons", f"open data commons attribution {L}"),
-    ("pddl", "dedication", f"public domain dedication and {L}"),
-    ("ogl-uk", "government", f"(?:uk )?open government {L}"),
-    ("ms-pl", "microsoft", f"microsoft public {L}"),
-    ("ms-rl", "microsoft", f"microsoft reciprocal {L}"),
-    ("bsd-2-clause", "bsd", f"(?:simplified bsd|freebsd|bsd (?:2|two) clause|(?:2|two) clause bsd)(?: {L})?"),
+    ("odc-by", "open data commons", f"open data commons attribution {L}"),
+    ("pddl", "public domain dedication", f"public domain dedication and {L}"),
+    ("ogl-uk", "open government", f"(?:uk )?open government {L}"),
+    ("ms-pl", "microsoft public", f"microsoft public {L}"),
+    ("ms-rl", "microsoft reciprocal", f"microsoft reciprocal {L}"),
+    ("bsd-2-clause", "bsd", f"(?:simplified bsd|bsd (?:2|two) clause|(?:2|two) clause bsd)(?: {L})?"),
+    ("bsd-2-clause", "freebsd", f"freebsd {L}"),
     ("bsd-3-clause", "bsd", f"(?:(?:new|modified|revised) bsd|bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {L})?"),
     ("bsd-4-clause", "bsd", f"(?:original bsd|bsd (?:4|four) clause|(?:4|four) clause bsd)(?: {L})?"),
-    ("bsd-0-clause", "bsd", f"(?:zero clause bsd|0bsd|bsd (?:0|zero) clause)(?: {L})?"),
+    ("bsd-0-clause", "bsd", f"(?:zero clause bsd|bsd (?:0|zero) clause)(?: {L})?"),
+    ("bsd-0-clause", "0bsd", f"0bsd(?: {L})?"),
     ("bsd", "bsd", f"bsd(?: style)? {L}"),
     ("mit-0", "mit", f"mit (?:no attribution(?: {L})?|0)"),
     ("mit", "mit", f"mit(?: style)? {L}"),
@@ -94,7 +99,7 @@ NAMES = (
     ("isc", "isc", f"isc {L}"),
     ("zlib", "zlib", f"zlib(?: libpng)? {L}"),
     ("libpng", "libpng", f"libpng {L}"),
-    ("boost", "boost", f"boost software {L}"),
+    ("boost", "boost software", f"boost software {L}"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("python", "python", f"python(?: software foundation)? {L}"),
@@ -104,35 +109,35 @@ NAMES = (
     ("postgresql", "postgresql", f"postgresql {L}"),
     ("ncsa", "ncsa", f"(?:university of illinois )?ncsa(?: open source)? {L}"),
     ("w3c", "w3c", f"w3c(?: software)?(?: notice and)? {L}"),
-    ("upl", "universal", f"universal permissive {L}"),
-    ("bsl", "business", f"business source {L}"),
-    ("sspl", "server", f"server side public {L}"),
+    ("upl", "universal permissive", f"universal permissive {L}"),
+    ("bsl", "business source", f"business source {L}"),
+    ("sspl", "server side public", f"server side public {L}"),
     ("elastic", "elastic", f"elastic {L}"),
-    ("lppl", "latex", f"latex project public {L}"),
-    ("qpl", "q", f"q public {L}"),
-    ("zpl", "zope", f"zope public {L}"),
-    ("ipl", "ibm", f"ibm public {L}"),
-    ("apsl", "apple", f"apple public source {L}"),
-    ("rpl", "reciprocal", f"reciprocal public {L}"),
-    ("ecl", "educational", f"educational community {L}"),
-    ("hpnd", "historical", "historical permission notice and disclaimer"),
-    ("mulan-psl", "mulan", f"mulan permissive software {L}"),
+    ("lppl", "latex project public", f"latex project public {L}"),
+    ("qpl", "q public", f"q public {L}"),
+    ("zpl", "zope public", f"zope public {L}"),
+    ("ipl", "ibm public", f"ibm public {L}"),
+    ("apsl", "apple public source", f"apple public source {L}"),
+    ("rpl", "reciprocal public", f"reciprocal public {L}"),
+    ("ecl", "educational community", f"educational community {L}"),
+    ("hpnd", "historical permission", "historical permission notice and disclaimer"),
+    ("mulan-psl", "mulan permissive", f"mulan permissive software {L}"),
     ("openrail", "openrail", f"(?:creativeml |bigscience )?openrail(?: m)?(?: {L})?"),
     ("cc0", "cc0", "cc0"),
-    ("cc0", "zero", "creative commons (?:cc )?zero"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa"),
-    ("cc-by-nc", "cc", "cc by nc"),
-    ("cc-by-nd", "cc", "cc by nd"),
-    ("cc-by-sa", "cc", "cc by sa"),
-    ("cc-by", "cc", "cc by"),
-    ("cc-by-nc-nd", "creative", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
-    ("cc-by-nc-sa", "creative", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "creative", "creative commons attribution non ?commercial"),
-    ("cc-by-nd", "creative", "creative commons attribution no ?deriv(?:ative)?s"),
-    ("cc-by-sa", "creative", "creative commons attribution share ?alike"),
-    ("cc-by", "creative", "creative commons attribution"),
-    ("cc", "creative", f"creative commons {L}"),
+    ("cc0", "creative commons", "creative commons (?:cc )?zero"),
+    ("cc-by-nc-nd", "cc by nc nd", "cc by nc nd"),
+    ("cc-by-nc-sa", "cc by nc sa", "cc by nc sa"),
+    ("cc-by-nc", "cc by nc", "cc by nc"),
+    ("cc-by-nd", "cc by nd", "cc by nd"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("cc-by", "cc by", "cc by"),
+    ("cc-by-nc-nd", "creative commons attribution", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
+    ("cc-by-nc-sa", "creative commons attribution", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "creative commons attribution", "creative commons attribution non ?commercial"),
+    ("cc-by-nd", "creative commons attribution", "creative commons attribution no ?deriv(?:ative)?s"),
+    ("cc-by-sa", "creative commons attribution", "creative commons attribution share ?alike"),
+    ("cc-by", "creative commons attribution", "creative commons attribution"),
+    ("cc", "creative commons", f"creative commons {L}"),
 )
 # Versions that a licence has. A name followed by one of them gets a label of its own.
 VERSIONS = {
@@ -184,7 +189,7 @@ def _table(rules: tuple[Rule, ...]) -> Column:
 
 def _matches(words: Column, held: Column, rules: tuple[Rule, ...]) -> Column:
     """Matches in ``words`` of the rules whose keyword is ``held``, in order of start, the longest first."""
-    run = F.filter(_table(rules), lambda r: F.array_contains(held, r["keyword"]))
+    run = F.filter(_table(rules), lambda r: F.array_contains(held, r["keyword"]) & F.rlike(words, r["pattern"]))
     each = F.transform(run, lambda r: F.transform(
         match_spans(words, r["pattern"], _words_in),
         lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("longest"), r["rank"].alias("rank"),
@@ -205,9 +210,13 @@ def _outermost(found: Column) -> Column:
     )
 
 
-def find_licenses(docs: DataFrame, rules: tuple[Rule, ...] = RULES, phrases: tuple[Rule, ...] = PHRASES) -> DataFrame:
+def find_licenses(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, phrases: tuple[Rule, ...] = PHRASES, triggers: tuple[str, ...] = TRIGGERS
+) -> DataFrame:
     """What each row of ``docs`` (``doc_id``, ``text``) says of licences, and at which words.
 
+    Only texts that hold one of ``triggers``, in any case, are searched.
+
     Words are runs of ASCII letters (in either case), digits and characters beyond ASCII.
     Returns ``doc_id``, ``n_words``, ``phrases`` (every match of ``phrases``) and ``licenses`` (matches of
     ``rules`` that no longer one holds), both as ``start``, ``end`` (exclusive, in words from 0),
@@ -215,19 +224,18 @@ def find_licenses(docs: DataFrame, rules: tuple[Rule, ...] = RULES, phrases: tup
     Repeated rows each give a row; an empty table gives none.
     """
     keywords = F.array(*[F.lit(k) for k in sorted({r.keyword for r in rules + phrases})])
-    text = lower_ascii(text_or_empty())
+    none = F.array().cast(f"array<{_SPAN}>")
 
-    def look(held: Column) -> Column:
-        words = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, BETWEEN_WORDS, " ")), F.lit(" "))
-        both = let(words, lambda w: F.struct(
-            F.transform(_matches(w, held, phrases), _span).alias("phrases"), _outermost(_matches(w, held, rules)).alias("licenses")
+    def look(words: Column) -> Column:
+        return let(F.filter(keywords, lambda k: F.contains(words, F.concat(F.lit(" "), k, F.lit(" ")))), lambda held: F.struct(
+            F.transform(_matches(words, held, phrases), _span).alias("phrases"), _outermost(_matches(words, held, rules)).alias("licenses")
         ))
-        none = F.array().cast(f"array<{_SPAN}>")
-        return F.when(F.size(held) > 0, both).otherwise(F.struct(none.alias("phrases"), none.alias("licenses")))
 
-    found = let(let(text, lambda t: F.filter(keywords, lambda k: F.contains(t, k))), look)
+    triggered = let(F.lower(text_or_empty()), lambda t: F.exists(F.array(*map(F.lit, triggers)), lambda k: F.contains(t, k)))
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lower_ascii(text_or_empty()), BETWEEN_WORDS, " ")), F.lit(" "))
+    found = F.when(triggered, let(words, look)).otherwise(F.struct(none.alias("phrases"), none.alias("licenses")))
     return docs.select(
-        "doc_id", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("n_words"), found.alias("found")
+        "doc_id", F.size(F.array_remove(F.split(text_or_empty(), BETWEEN_WORDS), "")).cast("bigint").alias("n_words"), found.alias("found")
     ).select("doc_id", "n_words", "found.*")
 
 
