@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +25,12 @@ SLICE_BYTES = 4 << 20
 # 100 bytes each). This only saves work; it changes no result.
 REMEMBERED = 300_000
 
+# Pre-tokens that are tokenized as one text, which costs less than one by one.
+TOGETHER = 100
+
+# A word put before a pre-token that continues one, such as a full stop.
+FILLER = " a"
+
 PUNCTUATION = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
 
 
@@ -60,27 +65,25 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = S
             first = end
 
 
-def _cuts(data: np.ndarray, punctuation: bool) -> np.ndarray:
+def _cuts(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 ``data`` where a blank follows a visible character, or
-    (with ``punctuation``) sentence punctuation follows an ASCII letter."""
+    sentence punctuation follows an ASCII letter."""
     blanks = np.flatnonzero(data == 0x20)
     last, lead = data[blanks - 1], data[blanks - 2]
     # A visible ASCII character, or a two-byte letter from U+00C0 on.
     blanks = blanks[((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (lead >= 0xC3) & (lead <= 0xDF))]
-    if not punctuation:
-        return blanks
     marks = np.flatnonzero(PUNCTUATION[data])
     letter = data[marks - 1] | 0x20
     return np.concatenate([blanks, marks[(letter >= ord("a")) & (letter <= ord("z"))]])
 
 
-def pre_tokens(texts: pa.Array, punctuation: bool = True) -> PreTokens:
-    """Pre-tokens of ``texts``; an empty text has none. Without ``punctuation``, it stays with the word before it."""
+def pre_tokens(texts: pa.Array) -> PreTokens:
+    """Pre-tokens of ``texts``; an empty text has none."""
     data, offsets = text_bytes(texts)
     if not len(data):
         return PreTokens(np.zeros(0, np.int64), [], np.zeros(len(offsets), np.int64))
     cut = np.zeros(len(data), bool)
-    cut[_cuts(data, punctuation)] = True
+    cut[_cuts(data)] = True
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     places = np.flatnonzero(cut)
     edges = np.append(places, len(data)).astype(np.int32)
@@ -88,6 +91,22 @@ def pre_tokens(texts: pa.Array, punctuation: bool = True) -> PreTokens:
     return PreTokens(words.indices.to_numpy(), words.dictionary.to_pylist(), np.searchsorted(places, offsets))
 
 
+def _joins(word: str) -> bool:
+    """Whether ``word`` is cut alike within a longer text, which some words at a text's start or end are not."""
+    starts = word[0] == " " or word[0] in ".,;:!?"
+    return starts and ("!" <= word[-1] <= "~" or "À" <= word[-1] < "\u0800")
+
+
+def joined_runs(words: list[str]) -> list[list[str]]:
+    """``words`` in runs that are cut at the same places when they are joined to one text.
+
+    Punctuation gets a word before it (``FILLER``), as it has in texts.
+    """
+    joining = [(w,) if w[0] == " " else (FILLER, w) for w in words if _joins(w)]
+    runs = [[w for some in joining[i : i + TOGETHER] for w in some] for i in range(0, len(joining), TOGETHER)]
+    return [*runs, *[[w] for w in words if not _joins(w)]]
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Contents of the tokenizer file ``name`` in ``folder`` (default: $TOKENIZER_DIR).
 
@@ -113,11 +132,16 @@ class PieceTable:
         """The ids of each pre-token, as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        for first in range(0, len(new), 10_000):
-            part = new[first : first + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((word, pack(f"<{len(x)}I", *x.ids)) for word, x in zip(part, found))
+        runs = joined_runs([word for word in distinct if word not in self.known])
+        for first in range(0, len(runs), TOGETHER):
+            part = runs[first : first + TOGETHER]
+            found = self.tokenizer.encode_batch(["".join(run) for run in part], add_special_tokens=False)
+            for run, tokens in zip(part, found):
+                starts = np.array(tokens.offsets, np.int64).reshape(-1, 2)[:, 0]
+                edges = np.searchsorted(starts, np.cumsum([0, *map(len, run)])).tolist()
+                edges[-1] = len(starts)
+                ids = np.array(tokens.ids, "<u4").tobytes()
+                self.known.update((word, ids[4 * a : 4 * b]) for word, a, b in zip(run, edges, edges[1:]))
         return [self.known[word] for word in distinct]
 
 
