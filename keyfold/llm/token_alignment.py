@@ -1,9 +1,9 @@
 """Which tokens of two tokenizers cover the same text, and which pairs of them often do.
 
 One tokenizer is a byte-level BPE, the other a piece model with byte fallback. Both cut
-a text before a blank that follows a visible character, so words are aligned one by one,
-and each distinct word once. The tokenizers' own spans tell where a token ends. Where
-several tokens share a character, spans are too coarse and the tokens' decoded bytes tell.
+a text where a pre-token begins, so each distinct pre-token is aligned once. The tokenizers' own
+spans tell where a token ends. Where several tokens share a character, or a character is
+spelled in bytes, spans are too coarse and the tokens' decoded bytes tell.
 
 Two tokens are linked if they share a byte. How many documents hold a pair of ids linked is
 counted over the whole corpus: first within blocks of texts, then between them. Each block
@@ -27,39 +27,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.documents import read_documents
-from keyfold.llm.pretokens import SLICE_BYTES, pre_tokens, slices, vocabulary
+from keyfold.llm.pretokens import FILLER, SLICE_BYTES, TOGETHER, joined_runs, pre_tokens, slices, vocabulary
 from keyfold.session import cut_lineage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# Words whose alignment a Python worker remembers before it starts afresh (about 500
+# Pre-tokens whose alignment a Python worker remembers before it starts afresh (about 500
 # bytes each). This only saves work; it changes no result.
 REMEMBERED = 150_000
 
 
 class Aligned(NamedTuple):
-    """The tokens of one word under both tokenizers."""
+    """The tokens of one pre-token under both tokenizers."""
 
-    a: int  # tokens of the byte-level tokenizer
-    b: int  # tokens of the piece model
-    groups: str  # ids between places where both end a token, as a1,a2|b1;a3|b2
-    links: list[int]  # id pairs, as a * 2**32 + b
-    exact: bool  # whether both give back the word
+    a: int = 0  # tokens of the byte-level tokenizer
+    b: int = 0  # tokens of the piece model
+    parts: int = 0  # runs between places where both end a token
+    groups: str = ""  # ids of each such run, as a1,a2|b1;a3|b2;
+    links: tuple[int, ...] = ()  # id pairs, as a * 2**32 + b
+    exact: bool = False  # whether both give back its text
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[str, list[int]]:
-    """Groups and links of tokens (ids and byte offsets where they end) over the same bytes."""
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    while i < len(a) and j < len(b):
-        links.append(a[i] << 32 | b[j])
-        over = a_ends[i] - b_ends[j]
-        i, j = i + (over <= 0), j + (over >= 0)
-        if over == 0:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j = i, j
-    return ";".join(groups), links
+def refined_ends(coarse: np.ndarray, clean: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends: at its ``coarse`` place if that is ``clean``, else its decoded ``sizes`` after the last clean one."""
+    running = np.cumsum(sizes)
+    anchor = np.maximum.accumulate(np.where(clean, np.arange(len(sizes)), -1))
+    return running + np.where(anchor >= 0, coarse[anchor] - running[anchor], 0)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -72,12 +66,8 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _ends(pieces: list[bytes]) -> list[int]:
-    return np.cumsum([len(x) for x in pieces]).tolist()
-
-
 class WordAligner:
-    """Alignments of distinct words, remembered within a Python worker."""
+    """Alignments of distinct pre-tokens, remembered within a Python worker."""
 
     def __init__(self, vocabulary: str, model: bytes):
         # Spark runs one task per core; threads inside a task would compete.
@@ -87,44 +77,84 @@ class WordAligner:
 
         self.by_bytes = Tokenizer.from_str(vocabulary)
         self.by_bytes.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.by_pieces = SentencePieceProcessor(model_proto=model)
+        self.by_pieces = pieces = SentencePieceProcessor(model_proto=model)
         letters = _byte_letters()
-        self.a_bytes = {
-            i: bytes(letters[c] for c in token) for token, i in self.by_bytes.get_vocab(with_added_tokens=False).items()
-            if all(c in letters for c in token)
-        }
-        pieces = self.by_pieces
+        tokens = [self.by_bytes.id_to_token(i) or "" for i in range(self.by_bytes.get_vocab_size())]
+        self.a_bytes = [bytes(letters.get(c, 0) for c in token) for token in tokens]
+        self.b_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
         self.b_bytes = [
-            bytes([int(pieces.id_to_piece(i)[1:-1], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(pieces.get_piece_size())
+            bytes([int(piece[1:-1], 16)]) if byte else piece.replace("▁", " ").encode()
+            for piece, byte in zip(map(pieces.id_to_piece, range(len(self.b_byte))), self.b_byte)
         ]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
         self.known: dict[str, Aligned] = {}
 
     def __call__(self, words: list[str]) -> list[Aligned]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        for first in range(0, len(new), 10_000):
-            part = new[first : first + 10_000]
-            ours = self.by_bytes.encode_batch(part, add_special_tokens=False)
-            # The piece model puts a blank before a text, so the word's own is left out.
-            theirs = self.by_pieces.encode([w[1:] for w in part], return_type="proto", num_threads=1)
-            self.known.update((w, self._aligned(w, a, b.pieces)) for w, a, b in zip(part, ours, theirs))
+        self._align(joined_runs(new))
         return [self.known[w] for w in words]
 
-    def _aligned(self, word: str, ours, theirs) -> Aligned:
-        # The piece model gives an empty text no blank, so a lone one at a text's end is looked up.
-        a, b = ours.ids, [piece.id for piece in theirs] or [self.by_pieces.piece_to_id("▁")]
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        whole = word.encode()
-        exact = b"".join(a_bytes) == whole == b"".join(b_bytes)
-        if not exact:
-            return Aligned(0, 0, "", [], False)
-        plain = len(whole) == len(word)
-        # Spans suffice where a character is a byte: characters of the word, and bytes after its blank.
-        a_ends = [end for _, end in ours.offsets] if plain else _ends(a_bytes)
-        b_ends = [piece.end + 1 for piece in theirs] or [1] if plain else _ends(b_bytes)
-        return Aligned(len(a), len(b), *align(a, a_ends, b, b_ends), True)
+    def _align(self, runs: list[list[str]]) -> None:
+        """Learn the words of each run, which is tokenized as one text."""
+        for first in range(0, len(runs), TOGETHER):
+            part = runs[first : first + TOGETHER]
+            texts = ["".join(run) for run in part]
+            ours = self.by_bytes.encode_batch(texts, add_special_tokens=False)
+            # The piece model puts a blank before a text, so the text's own is left out.
+            theirs = self.by_pieces.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
+            found = []
+            for run, text, a, b in zip(part, texts, ours, theirs):
+                raw = text.encode()
+                a, b = self._by_bytes(a, text, raw), self._by_pieces(b.pieces)
+                if b"".join([self.a_bytes[i] for i in a[0].tolist()]) == raw == b"".join([self.b_bytes[i] for i in b[0].tolist()]):
+                    found.append((run, len(raw), a, b))
+                elif sum(w != FILLER for w in run) > 1:
+                    self._align([[FILLER, w][w[0] == " " :] for w in run])
+                else:
+                    self.known[run[-1]] = Aligned()
+            if found:
+                self._link(found)
+
+    def _by_bytes(self, encoding, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and byte offsets of the ends of the byte-level tokens."""
+        ids, spans = np.array(encoding.ids, np.int64), np.array(encoding.offsets, np.int64).reshape(-1, 2)
+        if len(raw) == len(text):
+            return ids, spans[:, 1]
+        places = np.append(np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80), len(raw))
+        clean = np.append(spans[1:, 0] >= spans[:-1, 1], True)
+        return ids, refined_ends(places[spans[:, 1]], clean, self.a_sizes[ids])
+
+    def _by_pieces(self, pieces) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and byte offsets of the ends of the piece model's tokens."""
+        if not pieces:  # an empty text gets no blank of its own
+            return np.array([self.by_pieces.piece_to_id("▁")]), np.ones(1, np.int64)
+        ids, ends = np.array([(p.id, p.end) for p in pieces], np.int64).T
+        return ids, refined_ends(ends + 1, ~self.b_byte[ids], self.b_sizes[ids])
+
+    def _link(self, found: list) -> None:
+        """Learn the words of tokenized runs, laid end to end."""
+        words = [w for run, *_ in found for w in run]
+        starts = np.cumsum([0, *[size for _, size, *_ in found]])[:-1]
+        a, a_ends, b, b_ends = (
+            np.concatenate([x[side][k] + (start if k else 0) for x, start in zip(found, starts)]) for side in (2, 3) for k in (0, 1)
+        )
+        ends = np.cumsum([len(w.encode()) for w in words])
+        # Between two neighbouring ends, of either tokenizer, one token of each covers the text.
+        cuts = np.union1d(a_ends, b_ends)
+        links = (a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]).tolist()
+        both = np.intersect1d(a_ends, b_ends)
+        a_part, b_part = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
+        a_last, b_last = np.append(a_part[1:] > a_part[:-1], True), np.append(b_part[1:] > b_part[:-1], True)
+        told = [f"{i}|" if last else f"{i}," for i, last in zip(a.tolist(), a_last.tolist())]
+        told += [f"{i};" if last else f"{i}," for i, last in zip(b.tolist(), b_last.tolist())]
+        order = np.argsort(np.concatenate([a_part * 2, b_part * 2 + 1]), kind="stable").tolist()
+        told = [told[i] for i in order]
+        edges = [np.append(0, np.searchsorted(x, ends, "right")).tolist() for x in (a_ends, b_ends, both, cuts)]
+        for k, word in enumerate(words):
+            (a0, a1), (b0, b1), (p0, p1), (l0, l1) = ((x[k], x[k + 1]) for x in edges)
+            self.known[word] = Aligned(a1 - a0, b1 - b0, p1 - p0, "".join(told[a0 + b0 : a1 + b1]), tuple(links[l0:l1]), True)
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +178,7 @@ def _block(batch: pa.RecordBatch, aligner: WordAligner, block: int) -> pa.Record
     text, rows = batch.column("text"), batch.num_rows
     empty = pc.fill_null(pc.equal(text, ""), True)
     spaced = pc.if_else(empty, "", pc.binary_join_element_wise(" ", text, ""))
-    found = pre_tokens(spaced, punctuation=False)
+    found = pre_tokens(spaced)
     words = aligner(found.distinct)
     row = np.repeat(np.arange(rows), np.diff(found.starts))
     inexact = np.array([not w.exact for w in words], bool)
@@ -173,12 +203,12 @@ def _block(batch: pa.RecordBatch, aligner: WordAligner, block: int) -> pa.Record
     owner, place = np.divmod(keys, max(len(pairs), 1))
     edges = np.searchsorted(owner, np.arange(rows + 1))
 
-    texts = [w.groups for w in words]
+    texts, codes = [w.groups for w in words], found.codes.tolist()
     digests = [
-        hashlib.sha256(";".join([texts[c] for c in found.codes[a:b]]).encode()).hexdigest() if ok and a < b else ""
+        hashlib.sha256("".join([texts[c] for c in codes[a:b]])[:-1].encode()).hexdigest() if ok and a < b else ""
         for a, b, ok in zip(found.starts[:-1], found.starts[1:], good)
     ]
-    kinds = [[w.a for w in words], [w.b for w in words], [w.groups.count(";") + 1 for w in words], sizes]
+    kinds = [[w.a for w in words], [w.b for w in words], [w.parts for w in words], sizes]
     held_by = np.bincount(place, minlength=len(pairs)).astype(np.int32)
     own = pa.RecordBatch.from_arrays(
         [pa.array(np.full(rows, block)), batch.column("doc_id"), *[pa.array(total(k)) for k in kinds], pa.array(digests),
