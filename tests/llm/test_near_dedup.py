@@ -5,8 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from keyfold.llm import near_dedup
-from keyfold.llm.components import connected_components
+from keyfold.llm import components, near_dedup
 from tests.llm.rows import SCHEMA, crowded, documents, odd_documents, prose
 
 
@@ -102,9 +101,11 @@ def test_dropping_keeps_one_of_each_class(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 3}
 
 
-def test_components_of_long_chains_and_stars(spark):
+@pytest.mark.parametrize("per_task", [20, components.EDGES_PER_TASK])
+def test_components_of_long_chains_and_stars(spark, monkeypatch, per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", per_task)
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (300, 299)]
-    found = connected_components(spark.createDataFrame(edges, "u bigint, v bigint"))
+    found = components.connected_components(spark.createDataFrame(edges, "u bigint, v bigint"))
     expected = {i: 0 for i in range(41)} | {100 + i: 100 for i in range(50)} | {299: 299, 300: 299}
     assert {r.node: r.component for r in found.collect()} == expected
 
