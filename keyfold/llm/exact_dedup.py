@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.documents import integer_names, lower_ascii, read_documents, text_or_empty
+from keyfold.llm.documents import all_columns, integer_names, lower_ascii, read_documents, text_or_empty
 from keyfold.session import cut_lineage
 
 BLOCK_CHARS = 4096
@@ -124,7 +124,7 @@ def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
     marked = docs.withColumn("_kept_row", F.concat_ws(
         ":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.sha2(lower_ascii(text_or_empty()), 256)
     ))
-    return marked.join(kept, "_kept_row", "left_semi").dropDuplicates(["_kept_row"]).select(*docs.columns)
+    return marked.join(kept, "_kept_row", "left_semi").dropDuplicates(["_kept_row"]).select(*all_columns(docs))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

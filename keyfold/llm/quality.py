@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.documents import read_documents
+from keyfold.llm.documents import all_columns, column, read_documents
 from keyfold.llm.line_frequency import ASCII_SPACE, SYMBOLS, repeated_words
 from keyfold.session import cut_lineage
 from keyfold.sources.tables import table_path
@@ -83,10 +83,14 @@ def with_statistics(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
             values = np.array([text_statistics(x.as_py() or "") for x in batch.column(batch.num_columns - 1)])
             edges = np.arange(batch.num_rows + 1, dtype=np.int32) * len(STATISTICS)
             found = pa.ListArray.from_arrays(pa.array(edges), pa.array(values.ravel(), pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*keep, "_statistics"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*plain, "_statistics"])
 
-    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField("_statistics", T.ArrayType(T.DoubleType()))])
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
+    # Spark hands columns to Python by name, which fails for names with a dot.
+    plain = [f"_{i}" for i in range(len(keep))]
+    fields = [T.StructField(name, docs.schema[c].dataType) for name, c in zip(plain, keep)]
+    schema = T.StructType([*fields, T.StructField("_statistics", T.ArrayType(T.DoubleType()))])
+    texts = docs.select(*[column(c).alias(name) for name, c in zip(plain, keep)], F.col("text").alias("_text"))
+    return texts.mapInArrow(run, schema).toDF(*keep, "_statistics")
 
 
 Limit = tuple[int, str, float]  # statistic, "<=" or ">", bound
@@ -197,7 +201,7 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = TH
 
 def keep_good(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
-    return with_statistics(docs, docs.columns).filter(ensemble.score() >= threshold).select(*docs.columns)
+    return with_statistics(docs, docs.columns).filter(ensemble.score() >= threshold).select(*all_columns(docs))
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from keyfold.llm.documents import read_documents
 
 
 def test_every_stage_keeps_the_columns_and_its_decisions(spark, small):
-    docs = read_documents(spark, small)
+    docs = read_documents(spark, small).withColumn("meta.url", F.lit("u"))
     columns = docs.columns
     kept = [docs.count()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
