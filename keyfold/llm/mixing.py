@@ -16,18 +16,19 @@ never texts.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.documents import count_words, read_documents
+from keyfold.llm.documents import all_columns, count_words, read_documents
 from keyfold.session import cut_lineage
 
-BLOCK_WORDS = 16
+BLOCK_WORDS = 2
 MAX_SHARDS = 4096
-SHARD_BLOCKS = 1024  # a source gets another shard for about this many blocks
+SHARD_BLOCKS = 8192  # a source gets another shard for about this many blocks
 SEED = 20_260_101
 
 # Weights that the sources take in turn, in code-point order with null last.
@@ -107,9 +108,8 @@ def mix_sources(
     ``weigh`` gets the words of every source and returns its weights. The sources
     share ``share`` times all words, and no source gives more than ``repeat``
     times its own. Returns ``doc_id``, ``source``, ``size`` (words; null text: 0),
-    ``source_size``, ``target`` and ``taken``, which is at most ``repeat`` (rounded
-    up) times ``size`` and adds up to the target within about a block per source and
-    shard. Null is a source like any other. Repeated rows are taken separately.
+    ``source_size``, ``target`` and ``taken``, which is at most ``repeat`` times
+    ``size`` and adds up to the target within about a block per source and shard. Null is a source like any other. Repeated rows are taken separately.
     The same rows and seed give the same mix; an empty table gives no rows.
 
     The table of word counts per source and shard comes to the driver. It has one
@@ -121,26 +121,28 @@ def mix_sources(
             F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(MAX_SHARDS)).cast("int").alias("part"),
         )
     )
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words")).collect()
-    sizes: dict[str | None, int] = {}
-    for row in parts:
-        sizes[row["source"]] = sizes.get(row["source"], 0) + row["words"]
+    parts: dict[str | None, list[tuple[int, int]]] = {}
+    for source, part, words in sized.groupBy("source", "part").agg(F.sum("size")).collect():
+        parts.setdefault(source, []).append((part, words))
+    sizes = {source: sum(words for _, words in own) for source, own in parts.items()}
     sources = sorted(sizes, key=lambda s: (s is None, s or ""))
     weights = weigh(sizes)
     targets = share_out([sizes[s] for s in sources], [weights.get(s, 0.0) for s in sources], share, repeat)
-    blocks = apportion(
-        targets, round(sum(targets) / block_words), [int(repeat * sizes[s] / block_words) for s in sources]
-    )
+
+    def most(words: int) -> int:
+        """Blocks that ``words`` can fill; the limit of each document cuts what is beyond."""
+        return math.ceil(repeat * words / block_words)
+
+    blocks = apportion(targets, round(sum(targets) / block_words), [most(sizes[s]) for s in sources])
 
     quotas = []
     for source, target, quota in zip(sources, targets, blocks):
         # A power of two that divides MAX_SHARDS, so shards are unions of parts.
         shards = min(MAX_SHARDS, 1 << (sizes[source] // (block_words * SHARD_BLOCKS)).bit_length())
         words = [0] * shards
-        for row in parts:
-            if row["source"] == source:
-                words[row["part"] % shards] += row["words"]
-        given = apportion(words, quota, [int(repeat * w / block_words) for w in words])
+        for part, own in parts[source]:
+            words[part % shards] += own
+        given = apportion(words, quota, list(map(most, words)))
         quotas += [
             (source, shards, shard, words[shard], given[shard] * block_words, sizes[source], float(target))
             for shard in range(shards)
@@ -160,7 +162,7 @@ def mix_sources(
     match = F.col("source").eqNullSafe(F.col("q_source")) & (F.col("shard") == F.col("q_shard"))
     return placed.join(table, match).select(
         "doc_id", "source", "size", "source_size", "target",
-        (rounds * F.col("size") + part).cast("bigint").alias("taken"),
+        F.least(rounds * F.col("size") + part, F.floor(F.lit(repeat) * F.col("size"))).cast("bigint").alias("taken"),
     )
 
 
@@ -194,7 +196,7 @@ def draw_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return (
         rows.filter(count_words(F.col("text")) > 0)
         .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-        .select(*docs.columns)
+        .select(*all_columns(docs))
     )
 
 

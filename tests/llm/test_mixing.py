@@ -46,6 +46,31 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
 
 
+def test_small_sources_get_their_share(spark):
+    rows = [(1, prose(1, 3), "x"), (2, prose(2, 7), "y"), (3, prose(3, 1), "z")]
+    rows += [(10 + i, prose(i, 50), "big") for i in range(20)]
+    found = {r.source: r for r in mixing.mix_sources(documents(spark, rows)).collect() if r.source != "big"}
+    assert all(r.taken == r.target == 2 * r["size"] for r in found.values())
+
+
+def test_taken_words_follow_a_shard_in_its_seeded_order(spark):
+    # One source is one shard here: whole rounds for all, then the rest from the front.
+    docs = documents(spark, [(i, prose(i, 1 + i % 30)) for i in range(80)])
+    rows = mixing.mix_sources(docs, share=0.7).collect()
+    some = [r for r in rows if 0 < r.taken < r["size"]]
+    assert len(some) <= 1 and {r.taken for r in rows if r not in some} <= {x for r in rows for x in (0, r["size"])}
+    order = {r.doc_id: r.place for r in docs.selectExpr("doc_id", f"xxhash64({mixing.SEED + 1}, doc_id) AS place").collect()}
+    in_order = [r.taken == r["size"] for r in sorted(rows, key=lambda r: order[r.doc_id])]
+    assert in_order == sorted(in_order, reverse=True)
+
+
+def test_a_thousand_sources(spark):
+    docs = documents(spark, [(i, prose(i, 9), f"s{i % 1000}") for i in range(2000)])
+    found = mixing.mix_sources(docs).collect()
+    assert len(found) == 2000 and all(r.taken <= 2 * r["size"] for r in found)
+    assert abs(sum(r.taken for r in found) - 1.5 * 18_000) < 1000
+
+
 def test_drawn_documents_are_whole_and_hold_about_the_words_taken(spark):
     docs = documents(spark, [(i, prose(i, 40) + "\n x", "ab"[i % 5 == 0]) for i in range(100)])
     mix = mixing.mix_sources(docs)
