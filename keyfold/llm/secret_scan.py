@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.documents import read_documents, text_or_empty
+from keyfold.llm.matches import match_spans
 
 
 class Rule(NamedTuple):
@@ -140,27 +141,11 @@ _SPANS = "array<struct<start: int, rank: int, kind: string, end: int>>"
 
 
 def _spans(text: str, rule: Rule, rank: int) -> Column:
-    """Spans of ``rule`` in column ``text``, in code points.
-
-    The pieces between matches and the matches take turns, so running lengths
-    over both give the places.
-    """
-    pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
-    )
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        found = F.coalesce(F.char_length(part["value"]), F.lit(0)) >= rule.least
-        return F.struct(end.alias("at"), F.when(found, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    """Spans of ``rule`` in column ``text``, in code points."""
+    found = match_spans(F.col(text), F.lit(rule.pattern), F.char_length, rule.group, rule.least)
+    return F.transform(found, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), s["end"].alias("end")
+    ))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
