@@ -188,7 +188,7 @@ def pattern_spans(text: str) -> list[Span]:
             spans.append((start, "email", end))
         at = text.find("@", max(at + 1, end))
     for found in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found[0].split(".")):
             spans.append((found.start(), "ip", found.end()))
     for found in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", found[0])

@@ -96,3 +96,8 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_very_long_numbers_are_read():
+    text = "0" * 5000 + "1.1.1.1 and 00256.1.1.1"
+    assert personal_data.pattern_spans(text) == [(0, "ip", 5007)]
