@@ -1,11 +1,12 @@
 """Near-duplicate documents by ProbMinHash.
 
-A text is a weighted set of shingles of five words. Every shingle sends out
+A text is a set of shingles of five words, each with a weight. Every shingle sends out
 arrivals of a Poisson process whose rate is its weight; each arrival falls on one
 of the signature's registers, and a register keeps the shingle that arrived first.
 Two texts agree in a register with the probability Jaccard similarity of their
 shingles. A shingle stops as soon as its next arrival is later than every register's
-first, so most shingles send out one or two.
+first, so most shingles send out one or two. Links are defined on plain sets, so here every
+shingle weighs 1, however often a text repeats it.
 
 Registers are grouped into bands. Texts that agree in a whole band share a bucket and
 are candidates; a candidate pair is a link if the exact Jaccard similarity of the

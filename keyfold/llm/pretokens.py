@@ -127,12 +127,31 @@ class PieceTable:
 
         self.tokenizer = Tokenizer.from_str(contents)
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, int] = {}
+
+    def counts(self, distinct: list[str]) -> np.ndarray:
+        """The number of tokens of each pre-token; their ids aren't kept."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        new = [word for word in distinct if word not in self.pieces]
+        self.pieces.update((word, last - first) for word, _, first, last in self._tokens(new))
+        return np.array([self.pieces[word] for word in distinct], np.int64)
 
     def ids(self, distinct: list[str]) -> list[bytes]:
         """The ids of each pre-token, as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        runs = joined_runs([word for word in distinct if word not in self.known])
+        new = [word for word in distinct if word not in self.known]
+        of_run, as_bytes = None, b""
+        for word, ids, first, last in self._tokens(new):
+            if ids is not of_run:
+                of_run, as_bytes = ids, np.array(ids, "<u4").tobytes()
+            self.known[word] = as_bytes[4 * first : 4 * last]
+        return [self.known[word] for word in distinct]
+
+    def _tokens(self, words: list[str]) -> Iterator[tuple[str, list[int], int, int]]:
+        """Each of ``words``, the ids of the run it is in, and where its own begin and end."""
+        runs = joined_runs(words)
         for first in range(0, len(runs), TOGETHER):
             part = runs[first : first + TOGETHER]
             found = self.tokenizer.encode_batch(["".join(run) for run in part], add_special_tokens=False)
@@ -140,9 +159,8 @@ class PieceTable:
                 starts = np.array(tokens.offsets, np.int64).reshape(-1, 2)[:, 0]
                 edges = np.searchsorted(starts, np.cumsum([0, *map(len, run)])).tolist()
                 edges[-1] = len(starts)
-                ids = np.array(tokens.ids, "<u4").tobytes()
-                self.known.update((word, ids[4 * a : 4 * b]) for word, a, b in zip(run, edges, edges[1:]))
-        return [self.known[word] for word in distinct]
+                ids = tokens.ids
+                yield from ((word, ids, first, last) for word, first, last in zip(run, edges, edges[1:]))
 
 
 @lru_cache(maxsize=2)

@@ -1,9 +1,10 @@
-"""Token counts of whole documents without building their ids.
+"""Token counts of whole documents without keeping their ids.
 
-Each task sends every distinct pre-token through the tokenizer once and takes
-its number of pieces. That small table is joined to the pre-tokens of each
-document by position, and the pieces are summed. Distinct words are far fewer
-than words, documents stay where they are read, and nothing is shuffled, so a source or group of copies of any size costs nothing extra.
+Each task sends every distinct pre-token through the tokenizer once and keeps its
+number of pieces. How often each document holds each pre-token is joined to that small table,
+and the pieces are summed. Distinct words are far fewer than words, documents stay where
+they are read, and nothing is shuffled, so a source or group of copies of any size costs
+nothing extra.
 """
 
 from __future__ import annotations
@@ -36,9 +37,12 @@ def token_counts(docs: DataFrame, contents: str, limit: int = TOKEN_LIMIT) -> Da
         table = piece_table(contents)
         for batch in slices(batches):
             found = pre_tokens(batch.column("text"))
-            pieces = np.array([len(ids) // 4 for ids in table.ids(found.distinct)], np.int64)
-            running = np.concatenate([[0], np.cumsum(pieces[found.codes])]) if len(pieces) else np.zeros(1, np.int64)
-            tokens = np.diff(running[found.starts])
+            pieces = table.counts(found.distinct)
+            # One key for each document and pre-token that it holds.
+            row = np.repeat(np.arange(batch.num_rows), np.diff(found.starts))
+            held, frequency = np.unique(row * max(len(pieces), 1) + found.codes, return_counts=True)
+            row, word = np.divmod(held, max(len(pieces), 1))
+            tokens = np.bincount(row, weights=frequency * pieces[word], minlength=batch.num_rows).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), np.diff(text_bytes(batch.column("text"))[1]), tokens, pa.array(tokens > limit)],
                 names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
