@@ -16,7 +16,7 @@ different orders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,19 +102,15 @@ def _run_table(runs: DataFrame, keys: list[str]) -> DataFrame:
     return runs if keys else F.broadcast(runs)
 
 
-def exclusive_running_min(
-    df: DataFrame,
-    value: str,
-    order_by: Sequence[str | Column],
-    partition_by: Sequence[str] = (),
-    output: str = "prior_min",
+def _exclusive_running(
+    df: DataFrame, value: str, order_by: Sequence[str | Column], partition_by: Sequence[str], output: str,
+    aggregate: Callable[[str], Column], combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add ``output``: the minimum of ``value`` over the rows before each row
-    in ``order_by`` order within its ``partition_by`` group (null for the first).
+    """Add ``output``: the ``aggregate`` of ``value`` over the rows before each row of its group.
 
     Same layout as :func:`ordered_positions`: a range partition on
     ``(group, order)`` spreads a hot group over several partitions; the scan
-    runs inside each ``(partition, group)`` run, and the minima of earlier
+    runs inside each ``(partition, group)`` run, and the results of earlier
     runs come from a small per-run table.
     """
     keys = list(partition_by)
@@ -132,14 +128,34 @@ def exclusive_running_min(
     in_run = Window.partitionBy("_pid", *keys).orderBy("_rid").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    scanned = numbered.withColumn("_run_prior", F.min(value).over(in_run))
+    scanned = numbered.withColumn("_run_prior", aggregate(value).over(in_run))
 
-    runs = numbered.groupBy("_pid", *keys).agg(F.min(value).alias("_run_min"))
+    runs = numbered.groupBy("_pid", *keys).agg(aggregate(value).alias("_run_all"))
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     runs = runs.withColumn(
         "_before",
-        F.min("_run_min").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).drop("_run_min")
+        aggregate("_run_all").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+    ).drop("_run_all")
     runs = _renamed_runs(runs, keys)
     joined = scanned.join(_run_table(runs, keys), on=_run_match(keys), how="inner")
-    return joined.select(*df.columns, F.least(F.col("_before"), F.col("_run_prior")).alias(output))
+    return joined.select(*df.columns, combine(F.col("_before"), F.col("_run_prior")).alias(output))
+
+
+def exclusive_running_min(
+    df: DataFrame, value: str, order_by: Sequence[str | Column], partition_by: Sequence[str] = (), output: str = "prior_min"
+) -> DataFrame:
+    """Add ``output``: the minimum of ``value`` over the rows before each row
+    in ``order_by`` order within its ``partition_by`` group (null for the first)."""
+    return _exclusive_running(df, value, order_by, partition_by, output, F.min, F.least)
+
+
+def exclusive_running_sum(
+    df: DataFrame, value: str, order_by: Sequence[str | Column], partition_by: Sequence[str] = (), output: str = "prior_sum"
+) -> DataFrame:
+    """Add ``output``: the sum of ``value`` over the rows before each row
+    in ``order_by`` order within its ``partition_by`` group (0 for the first)."""
+
+    def add(a: Column, b: Column) -> Column:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+    return _exclusive_running(df, value, order_by, partition_by, output, F.sum, add)

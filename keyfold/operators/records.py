@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.ranking import exclusive_running_min
+from keyfold.operators.ranking import exclusive_running_min, exclusive_running_sum
 from keyfold.session import cut_lineage
 
 
@@ -64,3 +64,60 @@ def conflicts(updates: DataFrame, key: str = "record_key") -> DataFrame:
     return summary.join(late, on=key, how="left").select(
         key, "by_seq", "by_arrival", F.coalesce(F.col("late"), F.lit(0)).alias("late")
     )
+
+
+# The latest update by seq, then update_id, is the least of these, as running minima need it.
+_LATEST = "struct(-seq AS later, -update_id AS last, value, update_id)"
+
+
+def value_as_of(questions: DataFrame, updates: DataFrame, key: str = "record_key", at: str = "asked_at") -> DataFrame:
+    """``questions`` with the ``update_id`` and ``value`` of the update that was valid for ``key`` at the time ``at``.
+
+    That is the one with the greatest seq among those whose event_time isn't later. Both are null
+    where there is none, and where ``key`` or ``at`` is null. Updates and questions are put in one order of
+    record and time, which is cut into ranges, so a hot record spans several tasks.
+    """
+    asked = questions.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct("*").alias("_question"))
+    rows = (
+        updates.dropDuplicates(["update_id"])
+        .select(F.col("record_key").alias("_key"), F.col("event_time").alias("_at"), F.expr(_LATEST).alias("_valid"))
+        .unionByName(asked, allowMissingColumns=True)
+    )
+    # Updates come before questions of the same time.
+    found = exclusive_running_min(rows, "_valid", ["_at", F.col("_question").isNotNull()], ["_key"], "_found")
+    return found.where("_question IS NOT NULL").select("_question.*", "_found.update_id", "_found.value")
+
+
+def busiest_periods(updates: DataFrame) -> DataFrame:
+    """When the most records held a value at once: ``busy_from``, ``busy_to`` (null: still so) and ``records``.
+
+    A sweep over all moments at which a record gains or loses its value; gains and losses of
+    one moment count together. No task holds all updates of a record or all moments.
+    """
+    states = updates.dropDuplicates(["update_id"]).groupBy("record_key", "event_time").agg(F.min(F.expr(_LATEST)).alias("told"))
+    before = exclusive_running_min(states, "told", ["event_time"], ["record_key"], "was")
+    holds = [F.coalesce(F.col(c)["value"].isNotNull(), F.lit(False)).cast("int") for c in ("now", "was")]
+    changes = (
+        before.withColumn("now", F.least("told", "was")).groupBy("event_time")
+        .agg(F.sum(holds[0] - holds[1]).alias("more")).where("more <> 0")
+    )
+    counted = exclusive_running_sum(changes, "more", ["event_time"], output="before")
+    counted = cut_lineage(counted.select("event_time", "before", (F.col("before") + F.col("more")).alias("records")))
+    most = counted.agg(F.max("records")).first()[0]
+    # At the highest count, each start is followed by its end.
+    edges = counted.where((F.col("records") == most) | (F.col("before") == most))
+    ended = exclusive_running_min(edges, "event_time", [F.col("event_time").desc()], output="busy_to")
+    return ended.where(F.col("records") == most).select(F.col("event_time").alias("busy_from"), "busy_to", "records")
+
+
+def silences(updates: DataFrame, least: str = "14 days") -> DataFrame:
+    """Stretches of at least ``least`` in which a record had no update.
+
+    ``silent_from`` is the event_time of the update before, ``silent_to`` that of the one that ended it,
+    null if none did up to the latest event_time of all records.
+    """
+    times = updates.select("record_key", "event_time").distinct()
+    followed = exclusive_running_min(times, "event_time", [F.col("event_time").desc()], ["record_key"], "silent_to")
+    end = F.lit(updates.agg(F.max("event_time")).first()[0]).cast("timestamp")
+    lasted = F.coalesce("silent_to", end) >= F.col("event_time") + F.expr(f"INTERVAL {least}")
+    return followed.where(lasted).select("record_key", F.col("event_time").alias("silent_from"), "silent_to")

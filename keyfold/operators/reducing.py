@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.operators.ranking import ordered_positions
+
 EXACT = "decimal(38,0)"
 
 # Rows whose values a user's binary function folds at once.
@@ -144,3 +146,19 @@ def value_stats(df: DataFrame, keys, value: str) -> DataFrame:
         F.col("_s").cast("bigint").alias("sum"), "min", "max",
         F.try_divide(F.col("_s").cast("double"), F.col("count")).alias("mean"),
     )
+
+
+def median_by_key(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
+    """Per key, the ``count`` of its non-null values and their exact ``median``.
+
+    Values are numbered within their key by a range sort, which spreads a hot key over many
+    tasks, and the one or two in the middle are averaged. A key without values has
+    count 0 and a null median.
+    """
+    ks = _keys(keys)
+    values = df.where(F.col(value).isNotNull()).select(*ks, F.col(value).alias("_value"))
+    ranked = ordered_positions(values, ["_value"], ks, position="_place", group_size="_size")
+    twice = 2 * F.col("_place")
+    middle = ranked.where((twice >= F.col("_size")) & (twice <= F.col("_size") + 2)).drop("_place")
+    every = df.select(*ks).distinct().select(*ks, F.lit(None).cast(values.schema["_value"].dataType).alias("_value"), F.lit(0).alias("_size"))
+    return middle.unionByName(every).groupBy(*ks).agg(F.max("_size").alias("count"), F.avg("_value").alias("median"))

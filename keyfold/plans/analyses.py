@@ -6,14 +6,17 @@ independent engine over the same tables.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import text
-from keyfold.operators import folding, frequency, reducing
+from keyfold.operators import folding, frequency, ordered, records, reducing
 from keyfold.operators.ranking import exclusive_running_min
 from keyfold.plans.params import DEFAULT_N, DEFAULT_P
-from keyfold.session import fresh_folder
+from keyfold.session import cut_lineage, fresh_folder
 from keyfold.sources import generated, ingest
 from keyfold.sources.tables import SCHEMAS, read_table, table_path
 from keyfold.streaming import jobs as streams
@@ -150,14 +153,16 @@ SELECT *, count(*) OVER (PARTITION BY word) AS docs,
 
 
 def daily_record_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """For each day, the updates on it, and how many records held a value at its end and their total.
+    """For each day in UTC, the updates on it, and how many records held a value at its end and their total.
 
     A record adds to a day only what changed since its last one, so a day's total is a
     running sum over days and no record is repeated for days without updates.
     """
     updates = read_table(spark, folder, "record_updates").dropDuplicates(["update_id"])
     last = F.struct("seq", "update_id", "value")
-    daily = updates.groupBy("record_key", F.to_date("event_time").alias("day")).agg(
+    # Days since 1970 in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
+    daily = updates.groupBy("record_key", day.alias("day")).agg(
         F.max(last).alias("last"), F.count(F.lit(1)).alias("updates")
     )
     # Within a record there is one row per day.
@@ -234,3 +239,93 @@ def load_all_tables(spark: SparkSession, folder: str, out: str | None = None) ->
         )
         report = row if report is None else report.unionByName(row)
     return report
+
+
+def _distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "keyed_pairs").dropDuplicates(["pair_id"])
+
+
+def _add(a, b):
+    return a + b
+
+
+def _later(a, b):
+    return b
+
+
+def running_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """For each row of keyed_pairs, the running total and the latest value of its key."""
+    found = ordered.running_reduce(
+        _distinct_pairs(spark, folder), "key", "value", ["ord", "pair_id"], {"total": _add, "last": _later}
+    )
+    return found.select("pair_id", "key", "total", "last")
+
+
+RUNNING_REDUCE_SQL = """
+SELECT pair_id, key, CAST(sum(value) OVER w AS BIGINT) AS total, last_value(value IGNORE NULLS) OVER w AS last
+FROM (SELECT DISTINCT * FROM keyed_pairs)
+WINDOW w AS (PARTITION BY key ORDER BY ord, pair_id ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def ordered_python_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest non-null value of each key, by a Python function to which order matters."""
+    return ordered.ordered_reduce(_distinct_pairs(spark, folder), "key", "value", ["ord", "pair_id"], _later)
+
+
+ORDERED_PYTHON_REDUCE_SQL = """
+SELECT key, arg_max(value, (ord, pair_id)) FILTER (value IS NOT NULL) AS value FROM keyed_pairs GROUP BY key
+"""
+
+
+def median_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return reducing.median_by_key(_distinct_pairs(spark, folder), "key", "value")
+
+
+MEDIAN_BY_KEY_SQL = """
+SELECT key, count(value) AS count, CAST(median(value) AS DOUBLE) AS median
+FROM (SELECT DISTINCT * FROM keyed_pairs) GROUP BY key
+"""
+
+
+def busiest_moment(spark: SparkSession, folder: str) -> DataFrame:
+    """When the most records held a value at the same time, and how many."""
+    return records.busiest_periods(read_table(spark, folder, "record_updates"))
+
+
+def silent_records(
+    spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Records that went 14 days without an update, and when they came back.
+
+    The feed is read as a stream into a stored table, exactly once however often the job
+    stops, and silences are told from all updates so far. Run again as the feed grows, it reports silences
+    while they last and corrects those into which a late update falls.
+    """
+    return records.silences(streams.ingest_updates(spark, folder, out, checkpoint))
+
+
+SILENT_RECORDS_SQL = """
+SELECT record_key, event_time AS silent_from, after AS silent_to FROM (
+  SELECT *, lead(event_time) OVER (PARTITION BY record_key ORDER BY event_time) AS after
+  FROM (SELECT DISTINCT record_key, event_time FROM record_updates))
+WHERE coalesce(after, (SELECT max(event_time) FROM record_updates)) >= event_time + INTERVAL 336 HOURS
+"""
+
+
+def frequent_word_sets(spark: SparkSession, folder: str, least_share: float = 0.01) -> DataFrame:
+    """Sets of words that at least ``least_share`` of the lines with words hold, and how many lines do.
+
+    A set that is part of a larger one held by as many lines is left out. Lines are shuffled by
+    their frequent words only.
+    """
+    held = _distinct_lines(spark, folder).select(F.array_distinct(text.words(F.col("text"))).alias("items")).where(F.size("items") > 0)
+    lines = held.count()
+    # Half a line less, so that rounding doesn't exclude a set that just reaches the share.
+    enough = max(math.ceil(round(least_share * lines, 6)) - 0.5, 0.5) / max(lines, 1)
+    found = FPGrowth(itemsCol="items", minSupport=enough).fit(held).freqItemsets
+    sets = cut_lineage(found.select(F.array_sort("items").alias("words"), F.col("freq").alias("lines")))
+    parts = sets.where(F.size("words") > 1).select(
+        F.explode(F.transform("words", lambda w: F.array_remove("words", w))).alias("words"), "lines"
+    )
+    return sets.join(parts.distinct(), ["words", "lines"], "left_anti")
