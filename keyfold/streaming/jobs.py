@@ -5,8 +5,7 @@ Input tables are read as a stream of Parquet files: all that match
 ``files_per_batch`` of them per micro-batch. Replayed rows are dropped by a streaming deduplication on the
 row id, so the final stored table equals the batch result whatever the
 batch cuts or restarts. Every job runs until the available input is
-consumed, then returns its current table, compacted every ``compact_every``
-batches (see :mod:`keyfold.streaming.upsert`).
+consumed, then returns its current table (see :mod:`keyfold.streaming.current`).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from keyfold.functions import text
 from keyfold.operators import frequency
 from keyfold.session import fresh_folder
 from keyfold.sources.tables import SCHEMAS
-from keyfold.streaming import upsert
+from keyfold.streaming.current import run_available
 
 # Files per micro-batch. A table of 100 TB has hundreds of thousands of part files.
 FILES_PER_BATCH = 1000
@@ -39,8 +38,7 @@ def _paths(spark: SparkSession, label: str, out: str | None, checkpoint: str | N
 
 
 def word_counts(spark: SparkSession, folder: str, out: str | None = None,
-                checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
-                compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
+                checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running occurrences of each word over the distinct text lines."""
     table, ckpt = _paths(spark, "stream-word-count", out, checkpoint)
     lines = table_stream(spark, folder, "text_lines", files_per_batch).dropDuplicates(["line_id"])
@@ -49,49 +47,44 @@ def word_counts(spark: SparkSession, folder: str, out: str | None = None,
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return upsert.run_available(counts, table, ckpt, ["word"], ["count"], compact_every)
+    return run_available(counts, table, ckpt)
 
 
-def _block_counts_stream(spark, folder, files_per_batch, table, ckpt, compact_every) -> DataFrame:
+def _block_counts_stream(spark, folder, files_per_batch, table, ckpt) -> DataFrame:
     numbers = table_stream(spark, folder, "numbers", files_per_batch).dropDuplicates(["num_id"])
     blocks = frequency.block_counts(numbers, "n")
-    return upsert.run_available(blocks, table, ckpt, ["pos", "block", "lead"], ["rows"], compact_every)
+    return run_available(blocks, table, ckpt)
 
 
 def digit_counts(spark: SparkSession, folder: str, out: str | None = None,
-                 checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
-                 compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
+                 checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running decimal digit counts of numbers.n over distinct num_id.
 
     The stored running state is the count per base-1000 block (a few
     thousand rows at most); the digit counts are derived from it.
     """
     table, ckpt = _paths(spark, "stream-digits", out, checkpoint)
-    blocks = _block_counts_stream(spark, folder, files_per_batch, table, ckpt, compact_every)
+    blocks = _block_counts_stream(spark, folder, files_per_batch, table, ckpt)
     return frequency.digit_counts_from_blocks(blocks)
 
 
 def letter_counts(spark: SparkSession, folder: str, out: str | None = None,
-                  checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
-                  compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
+                  checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running letter counts of the English names of numbers.n over distinct num_id."""
     table, ckpt = _paths(spark, "stream-letters", out, checkpoint)
-    blocks = _block_counts_stream(spark, folder, files_per_batch, table, ckpt, compact_every)
+    blocks = _block_counts_stream(spark, folder, files_per_batch, table, ckpt)
     return frequency.letter_counts_from_blocks(blocks)
 
 
 def key_sums(spark: SparkSession, folder: str, out: str | None = None,
-             checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
-             compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
+             checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running rows and value sums per key of keyed_pairs over distinct pair_id."""
     table, ckpt = _paths(spark, "stream-key-sums", out, checkpoint)
     pairs = table_stream(spark, folder, "keyed_pairs", files_per_batch).dropDuplicates(["pair_id"])
     sums = pairs.groupBy("key").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("value").cast("decimal(38,0)")).alias("total")
     )
-    return upsert.run_available(sums, table, ckpt, ["key"], ["rows", "total"], compact_every).withColumn(
-        "total", F.col("total").cast("bigint")
-    )
+    return run_available(sums, table, ckpt).withColumn("total", F.col("total").cast("bigint"))
 
 
 def _distinct_updates(spark, folder, files_per_batch) -> DataFrame:
@@ -103,8 +96,7 @@ def _distinct_updates(spark, folder, files_per_batch) -> DataFrame:
 
 
 def latest_records(spark: SparkSession, folder: str, out: str | None = None,
-                   checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
-                   compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
+                   checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Current value of each record from the update feed.
 
     value, seq and event_time come from the record's update with the
@@ -117,9 +109,7 @@ def latest_records(spark: SparkSession, folder: str, out: str | None = None,
         F.max_by(F.struct("value", "seq", "event_time"), "seq").alias("_last"),
         F.count(F.lit(1)).alias("updates"),
     ).select("record_key", "_last.value", "_last.seq", "_last.event_time", "updates")
-    return upsert.run_available(
-        state, table, ckpt, ["record_key"], ["value", "seq", "event_time", "updates"], compact_every
-    )
+    return run_available(state, table, ckpt)
 
 
 def ingest_updates(spark: SparkSession, folder: str, out: str | None = None,
@@ -141,15 +131,14 @@ def ingest_updates(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def merge_latest_records(spark: SparkSession, folder: str, out: str | None = None,
-                         checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH,
-                         compact_every: int = upsert.COMPACT_EVERY) -> DataFrame:
+                         checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge the update feed into the current-state table in large batches.
 
     The same plan as :func:`latest_records`; rerunning it with the same
     table and checkpoint after a stop, or with more feed files, continues
     where it left off and leaves the table equal to a single-batch merge.
     """
-    return latest_records(spark, folder, out, checkpoint, files_per_batch, compact_every)
+    return latest_records(spark, folder, out, checkpoint, files_per_batch)
 
 
 # SQL statements of the final stored tables, for checks by another engine.

@@ -11,7 +11,7 @@ import pytest
 from keyfold.operators import frequency, records
 from keyfold.operators import words as word_ops
 from keyfold.plans import jobs
-from keyfold.sources.tables import read_table
+from keyfold.sources.tables import SCHEMAS, read_table
 from keyfold.streaming import jobs as streams
 
 from .helpers import rows_of
@@ -103,43 +103,21 @@ def test_doc_totals_count_lines_without_words(spark):
     assert got == {"d": (2, 0, 0), "e": (1, 3, 2)}
 
 
-@pytest.mark.parametrize("every", [1, 2])
-def test_compacted_table_equals_batch(spark, odd, every):
-    from keyfold.streaming import upsert
-
-    folder, paths = _split_table(odd, "record_updates", 5)
+def test_a_batch_cut_short_is_repeated(spark, odd):
+    folder, paths = _split_table(odd, "record_updates", 4)
     work = tempfile.mkdtemp(prefix="keyfold-stream-")
     out, ckpt = f"{work}/table", f"{work}/checkpoint"
-    _release(paths[:3])
-    streams.latest_records(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1, compact_every=every)
-    first = upsert.latest_snapshot(spark, out)
-    assert first is not None and first[0] == 2
-    _release(paths[3:])
-    final = streams.latest_records(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1, compact_every=every)
-    expected = records.latest(read_table(spark, odd, "record_updates"))
-    assert rows_of(final) == rows_of(expected)
-    last = upsert.latest_snapshot(spark, out)
-    assert last[0] == 4
-    # The snapshot alone holds the whole current table.
-    snap = spark.read.parquet(last[1])
-    assert rows_of(snap.select(*final.columns)) == rows_of(final)
-
-
-def test_snapshot_cut_short_is_not_read(spark):
-    from keyfold.streaming import upsert
+    _release(paths[:2])
+    streams.latest_records(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1)
+    # As after a stop between writing the second batch and recording it.
+    for name in ("1", ".1.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{work}/{name}")
+    _release(paths[2:])
+    final = streams.latest_records(spark, folder, out=out, checkpoint=ckpt, files_per_batch=1)
+    assert rows_of(final) == rows_of(records.latest(read_table(spark, odd, "record_updates")))
 
-    work = tempfile.mkdtemp(prefix="keyfold-stream-")
-    table = f"{work}/table"
-    rows = [("a", 1, 0), ("b", 2, 0), ("a", 3, 1)]
-    for key, value, epoch in rows:
-        spark.createDataFrame([(key, value)], "k string, v long").write.mode("append").parquet(
-            f"{table}/epoch={epoch}"
-        )
-    # A snapshot folder that was never listed in the log, with a wrong value.
-    spark.createDataFrame([("a", 99)], "k string, v long").write.parquet(f"{table}/_snapshots/upto=1-x")
-    got = {r.k: r.v for r in upsert.current(spark, table, ["k"], ["v"]).collect()}
-    assert got == {"a": 3, "b": 2}
-    upsert.compact(spark, table, ["k"], ["v"], 1)
-    spark.createDataFrame([("b", 5)], "k string, v long").write.parquet(f"{table}/epoch=2")
-    got = {r.k: r.v for r in upsert.current(spark, table, ["k"], ["v"]).collect()}
-    assert got == {"a": 3, "b": 5}
+
+def test_tables_without_rows(spark):
+    folder = tempfile.mkdtemp(prefix="keyfold-stream-in-")
+    spark.createDataFrame([], SCHEMAS["text_lines"]).write.parquet(f"{folder}/text_lines.parquet")
+    assert streams.word_counts(spark, folder).collect() == []
