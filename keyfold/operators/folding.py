@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyfold.operators.ranking import ordered_positions
+from keyfold.operators.ranking import exclusive_running_sum, ordered_positions
 from keyfold.operators.reducing import EXACT, _keys
 
 
@@ -138,6 +138,45 @@ def partition_sensitivity(
     return wide.withColumn("sensitive", F.size(F.array_distinct(present)) > 1)
 
 
+def layout_sensitivity(
+    df: DataFrame, keys, value: str, order_by: Sequence[str], segment_counts: Sequence[int] = (2, 4, 6)
+) -> DataFrame:
+    """Per key and ``reducer``, whether the segmented result differs between the segment counts (``changed``).
+
+    Reducers: ``subtract``, ``concat`` (the values' texts joined) and ``last``. Each is folded per segment and
+    then over the segments. The joined text itself isn't built: a checksum adds up each text's hash times
+    the place where it begins, which segments can compute apart. Null values are left out; a key
+    without values has no result that could change.
+    """
+    ks = _keys(keys)
+    v = F.col(value)
+    ranked = ordered_positions(
+        df.where(v.isNotNull()).select(*ks, value, *order_by), [*order_by, value], ks, "_i", "_m"
+    ).withColumn("_chars", F.char_length(v.cast("string")))
+    placed = exclusive_running_sum(ranked, "_chars", ["_i"], ks, "_before")
+    counted = placed.withColumn("_p", F.explode(F.array(*map(F.lit, segment_counts))))
+    weight = F.pmod(F.xxhash64(v.cast("string")), F.lit(1 << 32)).cast(EXACT)
+    segments = counted.groupBy(*ks, "_p", segment_index(F.col("_i"), F.col("_m"), F.col("_p")).alias("_seg")).agg(
+        _fold(F.min_by(v, "_i"), F.sum(v.cast(EXACT))).cast(EXACT).alias("_left"), F.max_by(v, "_i").alias("_last"),
+        F.sum("_chars").alias("_chars"), F.min("_before").alias("_start"), F.sum(weight).alias("_weight"),
+        F.sum((weight * F.col("_before")).cast(EXACT)).alias("_placed"),
+    )
+    # A few segments for each key and count.
+    earlier = Window.partitionBy(*ks, "_p").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.sum("_chars").over(earlier), F.lit(0)) - F.col("_start")
+    whole = segments.withColumn("_joined", (F.col("_placed") + F.col("_weight") * begins).cast(EXACT)).groupBy(*ks, "_p").agg(
+        _fold(F.min_by("_left", "_seg"), F.sum("_left")).cast("string").alias("subtract"),
+        F.sum("_joined").cast("string").alias("concat"), F.max_by("_last", "_seg").cast("string").alias("last"),
+    )
+    every = df.select(*ks).distinct()
+    names = ("subtract", "concat", "last")
+    differ = whole.unionByName(every, allowMissingColumns=True).groupBy(*ks).agg(
+        *[F.coalesce(F.min(n) != F.max(n), F.lit(False)).alias(n) for n in names]
+    )
+    entries = [F.struct(F.lit(n).alias("reducer"), F.col(n).alias("changed")) for n in names]
+    return differ.select(*ks, F.inline(F.array(*entries)))
+
+
 REDUCERS = ("sum", "max", "subtract", "first", "last")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import text
 from keyfold.operators import folding, frequency, ordered, records, reducing
-from keyfold.operators.ranking import exclusive_running_min
 from keyfold.plans.params import DEFAULT_N, DEFAULT_P
 from keyfold.session import cut_lineage, fresh_folder
 from keyfold.sources import generated, ingest
@@ -110,15 +109,9 @@ def extremes_by_size(spark: SparkSession, folder: str, partitions: int = DEFAULT
 
 
 def partition_sensitivity_by_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Per key and reducer, whether cutting the key's rows into 2, 4 or 6 segments changes the result.
-
-    Subtraction is folded for each layout. Joining texts and keeping the last value are
-    associative, so no layout can change them.
-    """
-    folds = folding.partition_sensitivity(read_table(spark, folder, "keyed_pairs"), "key", "value", ["ord"], (2, 4, 6))
-    changed = {"subtract": F.col("sensitive"), "concat": F.lit(False), "last": F.lit(False)}
-    entries = [F.struct(F.lit(name).alias("reducer"), value.alias("changed")) for name, value in changed.items()]
-    return folds.select("key", F.inline(F.array(*entries)))
+    """Per key and reducer, whether cutting the key's rows into 2, 4 or 6 segments changes the result."""
+    pairs = read_table(spark, folder, "keyed_pairs")
+    return folding.layout_sensitivity(pairs, "key", "value", ["ord"], (2, 4, 6))
 
 
 def search_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -188,26 +181,6 @@ def daily_record_totals(spark: SparkSession, folder: str) -> DataFrame:
     return filled.select("day", "updates", "records", F.when(F.col("records") > 0, F.col("sum").cast("bigint")).alias("total"))
 
 
-def record_history(
-    spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    """Which value each record held from when to when.
-
-    New updates are appended to a stored table exactly once, however often the job
-    stops. A period ends where the record's next update by seq starts, which is looked
-    up over the stored updates, so a late one corrects the period it falls into. A hot
-    record is spread over several tasks.
-    """
-    updates = streams.ingest_updates(spark, folder, out, checkpoint)
-    rows = updates.withColumn("place", F.struct("seq", "update_id", "event_time"))
-    followed = exclusive_running_min(
-        rows, "place", [F.col("seq").desc(), F.col("update_id").desc()], ["record_key"], "next"
-    )
-    return followed.select(
-        "update_id", "record_key", "value", F.col("event_time").alias("valid_from"), F.col("next.event_time").alias("valid_to")
-    )
-
-
 RECORD_HISTORY_SQL = """
 SELECT update_id, record_key, value, event_time AS valid_from,
        lead(event_time) OVER (PARTITION BY record_key ORDER BY seq, update_id) AS valid_to

@@ -4,6 +4,7 @@ the batch result."""
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from keyfold.operators import frequency, records
 from keyfold.operators import words as word_ops
 from keyfold.plans import jobs
 from keyfold.sources.tables import SCHEMAS, read_table
+from keyfold.streaming import history
 from keyfold.streaming import jobs as streams
 
 from .helpers import rows_of
@@ -121,3 +123,34 @@ def test_tables_without_rows(spark):
     folder = tempfile.mkdtemp(prefix="keyfold-stream-in-")
     spark.createDataFrame([], SCHEMAS["text_lines"]).write.parquet(f"{folder}/text_lines.parquet")
     assert streams.word_counts(spark, folder).collect() == []
+
+
+def test_a_late_update_corrects_a_stored_period(spark):
+    folder, work = (tempfile.mkdtemp(prefix="keyfold-history-") for _ in range(2))
+    day = [datetime(2026, 1, d, tzinfo=timezone.utc) for d in range(1, 9)]
+
+    def arrive(name, rows):
+        spark.createDataFrame(rows, SCHEMAS["record_updates"]).coalesce(1).write.parquet(f"{folder}/record_updates-{name}.parquet")
+        found = history.record_history(spark, folder, f"{work}/table", f"{work}/checkpoint")
+        return {r.update_id: (r.value, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found.collect()}
+
+    first = [(1, "a", 5, 10, day[0], day[0]), (2, "a", 7, 30, day[4], day[4]), (3, "b", None, 20, day[1], day[1])]
+    assert arrive("0", first) == {1: (5, 1, 5), 2: (7, 5, None), 3: (None, 2, None)}
+    before = {p for p, _, files in os.walk(f"{work}/table/periods") if files}
+    late = [(4, "a", 6, 20, day[2], day[6]), first[1]]
+    assert arrive("1", late) == {1: (5, 1, 3), 2: (7, 5, None), 3: (None, 2, None), 4: (6, 3, 5)}
+    # Only the group of the touched record is written again.
+    after = {p for p, _, files in os.walk(f"{work}/table/periods") if files} - before
+    assert len([p for p in after if "part=" in p]) == 1
+
+
+def test_history_in_small_batches_with_a_stop(spark, odd):
+    folder, paths = _split_table(odd, "record_updates", 4)
+    work = tempfile.mkdtemp(prefix="keyfold-history-")
+    _release(paths[:2])
+    history.record_history(spark, folder, f"{work}/t", f"{work}/c", files_per_batch=1, groups=5)
+    for name in ("1", ".1.crc"):
+        os.rename(f"{work}/c/commits/{name}", f"{work}/{name}")
+    _release(paths[2:])
+    final = history.record_history(spark, folder, f"{work}/t", f"{work}/c", files_per_batch=1, groups=5)
+    assert rows_of(final) == rows_of(history.record_history(spark, odd))

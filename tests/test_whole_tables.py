@@ -11,6 +11,7 @@ from keyfold.operators import records, reducing
 from keyfold.plans import analyses, jobs, profile
 from keyfold.plans.params import size_and_slices
 from keyfold.sources.tables import SCHEMAS, SchemaMismatch, read_table
+from keyfold.streaming import history
 from keyfold.streaming import jobs as streams
 
 from .conftest import duck
@@ -141,7 +142,7 @@ def test_fixed_lists_fold_alike_on_every_run(spark):
         (analyses.sales_by_country, analyses.SALES_BY_COUNTRY_SQL),
         (analyses.next_word_counts, analyses.NEXT_WORD_COUNTS_SQL),
         (analyses.search_index, analyses.SEARCH_INDEX_SQL),
-        (analyses.record_history, analyses.RECORD_HISTORY_SQL),
+        (history.record_history, analyses.RECORD_HISTORY_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["tiny", "odd"])
