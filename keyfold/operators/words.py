@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import text
+from keyfold.session import cut_lineage
+
+# Steps after which the change of word ranks shrinks by a steady ratio.
+STEADY_AFTER = 8
 
 
 def word_count(lines: DataFrame, text_col: str = "text") -> DataFrame:
@@ -40,3 +44,33 @@ def doc_word_totals(
     return totals.join(distinct, F.col(doc).eqNullSafe(F.col("_of")), "left").select(
         doc, "lines", "words", F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("distinct_words")
     )
+
+
+def rank_words(words: DataFrame, following: DataFrame, damping: float = 0.85, error: float = 1e-4) -> DataFrame:
+    """Importance of each of ``words`` (``word``, distinct), as ``rank``; ranks add up to 1.
+
+    ``following`` (``first``, ``second``, ``share``) tells how the followers of a word divide. A reader goes on
+    to a follower with probability ``damping``, and else, or where nothing follows, to any word; the
+    rank is the share of time spent at a word. Up to a common factor it is the solution of
+    ``weight = 1 + damping * (weights that lead here)``, found by repeating that step. After some steps, what
+    each still adds shrinks by a steady ratio, so the rest is estimated and added at once. The work
+    ends when a step changes no weight by more than ``error`` of it.
+    """
+    links = cut_lineage(following.select("first", "second", (damping * F.col("share")).alias("_part")))
+    weights, steps, change = words.select("word", F.lit(1.0).alias("weight")), 0, 0.0
+    while True:
+        led = links.join(weights, F.col("first") == F.col("word")).groupBy(F.col("second").alias("_to")).agg(
+            F.sum(F.col("_part") * F.col("weight")).alias("_led")
+        )
+        stepped = cut_lineage(
+            weights.join(led, F.col("word") == F.col("_to"), "left")
+            .select("word", F.col("weight").alias("_old"), (1 + F.coalesce("_led", F.lit(0.0))).alias("weight"))
+        )
+        moved = F.col("weight") - F.col("_old")
+        worst, total, latest = stepped.agg(F.max(F.abs(moved) / F.col("weight")), F.sum("weight"), F.sum(moved)).first()
+        if worst is None or worst <= error:
+            return stepped.select("word", (F.col("weight") / F.lit(total)).alias("rank"))
+        steps, ratio, change = steps + 1, latest / change if change else 0.0, latest
+        weights = stepped.select("word", "weight")
+        if steps % STEADY_AFTER == 0 and 0 < ratio < 1:
+            weights = stepped.select("word", (F.col("weight") + moved * ratio / (1 - ratio)).alias("weight"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import text
 from keyfold.operators import folding, frequency, ordered, records, reducing
+from keyfold.operators import words as word_ops
 from keyfold.plans.params import DEFAULT_N, DEFAULT_P
 from keyfold.session import cut_lineage, fresh_folder
 from keyfold.sources import generated, ingest
@@ -302,3 +303,9 @@ def frequent_word_sets(spark: SparkSession, folder: str, least_share: float = 0.
         F.explode(F.transform("words", lambda w: F.array_remove("words", w))).alias("words"), "lines"
     )
     return sets.join(parts.distinct(), ["words", "lines"], "left_anti")
+
+
+def word_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the text lines, ranked by how important the words are that lead to it."""
+    words = _distinct_lines(spark, folder).select(F.explode(text.words(F.col("text"))).alias("word")).distinct()
+    return word_ops.rank_words(words, next_word_counts(spark, folder))

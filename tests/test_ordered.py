@@ -2,15 +2,17 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.spelling import read_number, spell, spell_int
-from keyfold.operators import ordered, records, reducing
-from keyfold.plans import analyses
+from keyfold.operators import ordered, records, reducing, words
+from keyfold.plans import analyses, jobs
 
 from .conftest import duck
 from .helpers import assert_same_rows, rows_of, rows_sql
@@ -164,3 +166,41 @@ def test_days_are_utc_days(spark, odd):
         assert rows_of(analyses.daily_record_totals(spark, odd)) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_word_ranks_solve_their_equations(spark, tiny):
+    found = {r.word: r["rank"] for r in analyses.word_rank(spark, tiny).collect()}
+    place = {w: i for i, w in enumerate(found)}
+    links = analyses.next_word_counts(spark, tiny).collect()
+    share = np.array([r.share for r in links])
+    first, second = (np.array([place[r[c]] for r in links]) for c in ("first", "second"))
+    ranks = np.full(len(found), 1 / len(found))
+    for _ in range(200):
+        nowhere = np.delete(ranks, np.unique(first)).sum()
+        led = np.bincount(second, share * ranks[first], len(found))
+        ranks = 0.15 / len(found) + 0.85 * (nowhere / len(found) + led)
+    assert np.allclose(list(found.values()), ranks, rtol=1e-3, atol=0)
+    assert abs(sum(found.values()) - 1) < 1e-9
+
+
+def test_ranks_of_no_words(spark):
+    nothing = spark.createDataFrame([], "first string, second string, share double")
+    assert words.rank_words(nothing.selectExpr("first AS word"), nothing).count() == 0
+    alone = spark.createDataFrame([("a",), ("b",)], "word string")
+    assert {r["rank"] for r in words.rank_words(alone, nothing).collect()} == {0.5}
+
+
+# ------------------------------------------------------------ ranges and estimates
+
+def test_ranges_and_estimates(spark, tiny):
+    integers = jobs.range_source(spark, tiny)
+    assert integers.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first() == (1_000_000, 1_000_000, 1, 1_000_000)
+    for job, spelled in ((jobs.digit_extremes_range, str), (jobs.letter_extremes_range, lambda n: spell_int(n).replace(" ", ""))):
+        counts = Counter("".join(map(spelled, range(1, 1235))))
+        most, least = min(counts, key=lambda c: (-counts[c], c)), min(counts, key=lambda c: (counts[c], c))
+        assert tuple(job(spark, tiny, n=1234, partitions=5).first()) == (most, counts[most], least, counts[least])
+    distinct = spark.read.parquet(f"{tiny}/words.parquet").select("word").distinct().where("word IS NOT NULL").count()
+    assert abs(jobs.approx_distinct_words(spark, tiny).first()[0] / distinct - 1) < 0.04
+    keys = Counter(r.key for r in spark.read.parquet(f"{tiny}/keyed_pairs.parquet").select("key").where("key IS NOT NULL").collect())
+    heavy = {k: n for k, n in keys.items() if n >= 0.01 * keys.total()}
+    assert {r.key: r.estimate for r in jobs.approx_frequent_keys(spark, tiny).collect()} == heavy
