@@ -12,20 +12,21 @@ from keyfold.llm.prefix_trie import DoubleArray, prefix_trie
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
-def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+def plain_trie(conversations: dict[int, list[tuple[str, str]]], words=str.split) -> list[tuple]:
     members: dict[tuple, list[int]] = {}
     for conv, turns in conversations.items():
         for depth in range(len(turns) + 1):
             members.setdefault(tuple(turns[:depth]), []).append(conv)
-    rows = []
+    below, under, rows = {p[:-1] for p in members if p}, {}, []
+    for path in members:
+        under.setdefault(path[:1], []).append(path)
     for path, convs in members.items():
-        subtree = [p for p in members if p[: len(path)] == path]
-        below = {p[:-1] for p in members if p}
+        subtree = [p for p in under[path[:1]] if p[: len(path)] == path] if path else list(members)
         ends = ",".join(str(c) for c in sorted(convs) if len(conversations[c]) == len(path))
         rows.append((
             min(convs), len(path), min(members[path[:-1]]) if path else None, len(convs),
             sum(len(p) == len(path) + 1 for p in subtree), sum(p not in below for p in subtree),
-            sum((len(members[p]) - 1) * len(p[-1][1].split()) for p in subtree if p), hashlib.sha256(ends.encode()).hexdigest(),
+            sum((len(members[p]) - 1) * len(words(p[-1][1])) for p in subtree if p), hashlib.sha256(ends.encode()).hexdigest(),
         ))
     return sorted(rows, key=str)
 
