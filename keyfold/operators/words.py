@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import text
+from keyfold.operators.ranking import ordered_positions
 from keyfold.session import cut_lineage
 
 # Steps after which the change of word ranks shrinks by a steady ratio.
@@ -74,3 +75,40 @@ def rank_words(words: DataFrame, following: DataFrame, damping: float = 0.85, er
         weights = stepped.select("word", "weight")
         if steps % STEADY_AFTER == 0 and 0 < ratio < 1:
             weights = stepped.select("word", (F.col("weight") + moved * ratio / (1 - ratio)).alias("weight"))
+
+
+def likely_misspellings(counts: DataFrame) -> DataFrame:
+    """Each word of ``counts`` (``word``, ``count``) that is one typing error away from a more frequent one.
+
+    An error is one character too many, too few or replaced. Returns ``word``, ``count``, and the most frequent such
+    neighbour as ``suggestion``, ties in code point order, with ``suggestion_count``.
+
+    Every word is taken without each of its characters in turn. Two words that leave the same at the same
+    place differ in one character, and a word that is what another leaves is one character shorter. Words are
+    numbered by frequency, so the best neighbour is the least number among those that leave the same, and no pairs are
+    formed. Words of any length take part as digests.
+    """
+    ranked = cut_lineage(ordered_positions(counts, [F.col("count").desc(), "word"], position="rank"))
+
+    def digest(some: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(1), some).alias("a"), F.xxhash64(F.lit(2), some).alias("b"))
+
+    def without(place: Column) -> Column:
+        rest = F.concat(F.substring("word", F.lit(1), place - 1), F.substring("word", place + 1, F.char_length("word")))
+        return F.struct(place.alias("place"), digest(rest).alias("left"))
+
+    whole = F.array(F.struct(F.lit(0).alias("place"), digest(F.col("word")).alias("left")))
+    taken = F.transform(F.sequence(F.lit(1), F.char_length("word")), without)
+    rows = ranked.where("word <> ''").select("rank", F.inline(F.concat(whole, taken)))
+    # Few words leave the same: at most one for each character and place.
+    alike = Window.partitionBy("left")
+    shorter = F.min(F.when(F.col("place") == 0, F.col("rank"))).over(alike)
+    longer = F.min(F.when(F.col("place") > 0, F.col("rank"))).over(alike)
+    replaced = F.min("rank").over(Window.partitionBy("left", "place"))
+    best = rows.select("rank", F.when(F.col("place") == 0, longer).otherwise(F.least(shorter, replaced)).alias("best"))
+    found = best.groupBy(F.col("rank").alias("_rank")).agg(F.min("best").alias("_best")).where("_best < _rank")
+    better = ranked.select(F.col("rank").alias("_better"), F.col("word").alias("suggestion"), F.col("count").alias("suggestion_count"))
+    return (
+        ranked.join(found, F.col("rank") == F.col("_rank")).join(better, F.col("_best") == F.col("_better"))
+        .where("suggestion_count > count").select("word", "count", "suggestion", "suggestion_count")
+    )

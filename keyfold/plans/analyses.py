@@ -309,3 +309,9 @@ def word_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of the text lines, ranked by how important the words are that lead to it."""
     words = _distinct_lines(spark, folder).select(F.explode(text.words(F.col("text"))).alias("word")).distinct()
     return word_ops.rank_words(words, next_word_counts(spark, folder))
+
+
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely misspellings in the words table: words that are one error away from a more frequent one."""
+    words = read_table(spark, folder, "words").dropDuplicates(["word_id"]).where("word <> ''")
+    return word_ops.likely_misspellings(words.groupBy("word").agg(F.count(F.lit(1)).alias("count")))

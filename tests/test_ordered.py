@@ -190,6 +190,29 @@ def test_ranks_of_no_words(spark):
     assert {r["rank"] for r in words.rank_words(alone, nothing).collect()} == {0.5}
 
 
+def one_error_apart(a, b):
+    if len(a) > len(b):
+        a, b = b, a
+    if len(b) - len(a) > 1 or a == b:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+
+def test_suggestions_are_the_most_frequent_neighbours(spark):
+    draw = random.Random(6)
+    counts = Counter("".join(draw.choices("aábB ", k=draw.randint(1, 5))) for _ in range(900))
+    counts |= Counter({"x" * 3000: 3, "x" * 2999: 5, "x" * 1500 + "y" + "x" * 1499: 4, "sol": 50, "Sol": 3, "so": 1})
+    expected = {}
+    for word, count in counts.items():
+        near = [w for w in counts if counts[w] > count and one_error_apart(word, w)]
+        if near:
+            expected[word] = min(near, key=lambda w: (-counts[w], w))
+    found = words.likely_misspellings(spark.createDataFrame(list(counts.items()), "word string, count long")).collect()
+    assert {r.word: r.suggestion for r in found} == expected and len(found) == len(expected)
+    assert all(counts[r.word] == r["count"] < r.suggestion_count == counts[r.suggestion] for r in found)
+
+
 # ------------------------------------------------------------ ranges and estimates
 
 def test_ranges_and_estimates(spark, tiny):
