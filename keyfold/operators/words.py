@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import text
@@ -77,6 +81,43 @@ def rank_words(words: DataFrame, following: DataFrame, damping: float = 0.85, er
             weights = stepped.select("word", (F.col("weight") + moved * ratio / (1 - ratio)).alias("weight"))
 
 
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that each has an inverse
+
+
+def _digests(codes: np.ndarray, place: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """A digest of each word without each of its characters, and of each whole word.
+
+    A digest is the sum of the mixed characters, each times a power of ``base`` for its place. Running
+    sums give all of them in time linear in the length of the words.
+    """
+    powers = np.full(int(place.max(initial=0)) + 1, base, np.uint64)
+    powers[0] = 1
+    mixed = (codes + np.uint64(1)) * np.uint64(base)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(32)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * np.multiply.accumulate(powers)[place])])
+    sizes = ends - starts
+    before = sums[:-1] - np.repeat(sums[starts], sizes)
+    after = np.repeat(sums[ends], sizes) - sums[1:]
+    return before + after * np.uint64(pow(base, -1, 1 << 64)), sums[ends] - sums[starts]
+
+
+def _left_without_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word, digests of the whole (``place`` 0) and of what is left without each character (from 1)."""
+    for batch in batches:
+        words, ranks = batch.column("word").to_pylist(), batch.column("rank").to_numpy()
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        sizes = np.array([len(w) for w in words], np.int64)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        place = np.arange(len(codes)) - np.repeat(starts, sizes)
+        columns = [np.concatenate(_digests(codes, place, starts, ends, base)).view(np.int64) for base in _BASES]
+        places = np.concatenate([place + 1, np.zeros(len(words), np.int64)])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (np.concatenate([np.repeat(ranks, sizes), ranks]), places, *columns)], names=["rank", "place", "a", "b"]
+        )
+
+
 def likely_misspellings(counts: DataFrame) -> DataFrame:
     """Each word of ``counts`` (``word``, ``count``) that is one typing error away from a more frequent one.
 
@@ -90,21 +131,14 @@ def likely_misspellings(counts: DataFrame) -> DataFrame:
     """
     ranked = cut_lineage(ordered_positions(counts, [F.col("count").desc(), "word"], position="rank"))
 
-    def digest(some: Column) -> Column:
-        return F.struct(F.xxhash64(F.lit(1), some).alias("a"), F.xxhash64(F.lit(2), some).alias("b"))
-
-    def without(place: Column) -> Column:
-        rest = F.concat(F.substring("word", F.lit(1), place - 1), F.substring("word", place + 1, F.char_length("word")))
-        return F.struct(place.alias("place"), digest(rest).alias("left"))
-
-    whole = F.array(F.struct(F.lit(0).alias("place"), digest(F.col("word")).alias("left")))
-    taken = F.transform(F.sequence(F.lit(1), F.char_length("word")), without)
-    rows = ranked.where("word <> ''").select("rank", F.inline(F.concat(whole, taken)))
+    rows = ranked.where("word <> ''").select("rank", "word").mapInArrow(
+        _left_without_each, "rank bigint, place bigint, a bigint, b bigint"
+    )
     # Few words leave the same: at most one for each character and place.
-    alike = Window.partitionBy("left")
+    alike = Window.partitionBy("a", "b")
     shorter = F.min(F.when(F.col("place") == 0, F.col("rank"))).over(alike)
     longer = F.min(F.when(F.col("place") > 0, F.col("rank"))).over(alike)
-    replaced = F.min("rank").over(Window.partitionBy("left", "place"))
+    replaced = F.min("rank").over(Window.partitionBy("a", "b", "place"))
     best = rows.select("rank", F.when(F.col("place") == 0, longer).otherwise(F.least(shorter, replaced)).alias("best"))
     found = best.groupBy(F.col("rank").alias("_rank")).agg(F.min("best").alias("_best")).where("_best < _rank")
     better = ranked.select(F.col("rank").alias("_better"), F.col("word").alias("suggestion"), F.col("count").alias("suggestion_count"))
