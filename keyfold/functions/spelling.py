@@ -128,36 +128,42 @@ def spell(n: Column, clamp_thousands: bool = False) -> Column:
 WORD_VALUES = {word: n for n, word in enumerate(ONES)} | {word: 10 * n for n, word in enumerate(TENS) if word}
 
 
+def _name_pattern() -> str:
+    """A pattern for the names that :func:`spell` gives, also without "and"."""
+    unit, small = "|".join(ONES[1:10]), "|".join(ONES[1:])
+    rest = f"(?:(?:{'|'.join(TENS[2:])})(?: (?:{unit}))?|{small})"
+    block = f"(?:(?:{unit}) hundred(?: (?:and )?{rest})?|{rest})"
+    scaled = "".join(f"(?:{block} {scale}(?: |$))?" for scale in reversed(SCALES[1:]))
+    return f"^(?:zero|(?:minus )?(?=[a-z]){scaled}(?:{block})?)$"
+
+
+NAME_PATTERN = _name_pattern()
+
+
 def read_number(name: Column) -> Column:
     """The long that ``name`` spells in English, null if it isn't the name of one as a whole.
 
     Case doesn't matter, hyphens count as blanks, blanks may repeat, and "and" may be missing
-    after "hundred". A name is read word by word and then spelled again, so only what
-    :func:`spell` gives is accepted, and no text gives an error.
+    after "hundred". Numbers beyond a long give null too, and no text gives an error.
     """
     plain = F.trim(F.regexp_replace(F.lower(name), "[ -]+", " "))
-    # An "and" belongs between a hundred and a smaller number only.
-    scales = "|".join(SCALES[1:])
-    plain = F.regexp_replace(plain, f"hundred and (?!and |{scales})", "hundred ")
     words = F.split(plain, " ")
-    sign = F.when(F.get(words, F.lit(0)) == "minus", F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
-    ones = F.create_map(*[F.lit(x) for pair in WORD_VALUES.items() for x in pair])
+    sign = F.when(F.startswith(plain, F.lit("minus")), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
+    ones = F.create_map(*[F.lit(x) for pair in WORD_VALUES.items() for x in pair]).cast("map<string, bigint>")
     sizes = F.create_map(*[F.lit(x) for i, scale in enumerate(SCALES) if scale for x in (scale, 1000**i)]).cast("map<string, bigint>")
 
     def read(state: Column, word: Column) -> Column:
-        """Whole blocks are in ``total``, with the sign, and the block that is being read in ``block``."""
-        total, block = state["total"], state["block"]
+        """Whole blocks are in ``total``, with the sign, and the one that is being read in ``block``."""
         scale = F.try_element_at(sizes, word)
-        grown = F.when(word == "hundred", F.try_multiply(block, F.lit(100).cast("bigint"))).otherwise(
-            F.try_add(block, F.coalesce(F.try_element_at(ones, word), F.lit(0)).cast("bigint"))
+        block = F.when(word == "hundred", state["block"] * 100).otherwise(
+            state["block"] + F.coalesce(F.try_element_at(ones, word), F.lit(0))
         )
+        whole = F.try_add(state["total"], F.try_multiply(sign * state["block"], scale))
         return F.struct(
-            F.when(scale.isNull(), total).otherwise(F.try_add(total, F.try_multiply(F.try_multiply(sign, block), scale))).alias("total"),
-            F.when(scale.isNull(), grown).otherwise(F.lit(0).cast("bigint")).alias("block"),
+            F.when(scale.isNull(), state["total"]).otherwise(whole).alias("total"),
+            F.when(scale.isNull(), block).otherwise(F.lit(0).cast("bigint")).alias("block"),
         )
 
     zero = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("block"))
-    number = F.aggregate(words, zero, read, lambda s: F.try_add(s["total"], F.try_multiply(sign, s["block"])))
-    # One element, so that the number is worked out once.
-    checked = F.transform(F.array(number), lambda n: F.when(F.regexp_replace(spell(n), " and ", " ") == plain, n))
-    return checked[0]
+    number = F.aggregate(words, zero, read, lambda s: F.try_add(s["total"], sign * s["block"]))
+    return F.when(F.rlike(plain, F.lit(NAME_PATTERN)), number)
