@@ -93,7 +93,8 @@ class WordAligner:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        self._align(joined_runs(new))
+        # Every run starts with a blank: that of its first word, or of one put before punctuation.
+        self._align([run if run[0][0] == " " else [FILLER, *run] for run in joined_runs(new)])
         return [self.known[w] for w in words]
 
     def _align(self, runs: list[list[str]]) -> None:

@@ -79,3 +79,10 @@ def test_tokens_line_up_as_in_whole_texts(spark, limit):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert token_alignment.align_tokens(docs, pretokens.vocabulary(token_alignment.BYTE_VOCABULARY), token_alignment.piece_model()).count() == 0
+
+
+def test_punctuation_before_line_breaks_and_symbols(spark):
+    texts = ["First line.\nSecond line!\n\nThird", "so;。 and:é", "what?\x00", "a,\t b...\n"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = token_alignment.align_tokens(docs, pretokens.vocabulary(token_alignment.BYTE_VOCABULARY), token_alignment.piece_model())
+    assert [tuple(r[1:]) for r in found.orderBy("doc_id").collect()] == plain_alignment(texts)
