@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +82,10 @@ def rank_words(words: DataFrame, following: DataFrame, damping: float = 0.85, er
             weights = stepped.select("word", (F.col("weight") + moved * ratio / (1 - ratio)).alias("weight"))
 
 
+# Characters of words that are taken apart at once (about 150 bytes each), to bound memory. One
+# longer word is taken apart on its own.
+TAKEN_APART = 1 << 18
+
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that each has an inverse
 
 
@@ -102,9 +107,20 @@ def _digests(codes: np.ndarray, place: np.ndarray, starts: np.ndarray, ends: np.
     return before + after * np.uint64(pow(base, -1, 1 << 64)), sums[ends] - sums[starts]
 
 
+def _short_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs whose words have about ``TAKEN_APART`` characters."""
+    ends = np.cumsum(pc.utf8_length(batch.column("word")).to_numpy().astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        limit = (ends[first - 1] if first else 0) + TAKEN_APART
+        end = max(int(np.searchsorted(ends, limit, "right")), first + 1)
+        yield batch.slice(first, end - first)
+        first = end
+
+
 def _left_without_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word, digests of the whole (``place`` 0) and of what is left without each character (from 1)."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in _short_runs(whole)):
         words, ranks = batch.column("word").to_pylist(), batch.column("rank").to_numpy()
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
         sizes = np.array([len(w) for w in words], np.int64)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,12 @@ def test_ranges_and_estimates(spark, tiny):
     keys = Counter(r.key for r in spark.read.parquet(f"{tiny}/keyed_pairs.parquet").select("key").where("key IS NOT NULL").collect())
     heavy = {k: n for k, n in keys.items() if n >= 0.01 * keys.total()}
     assert {r.key: r.estimate for r in jobs.approx_frequent_keys(spark, tiny).collect()} == heavy
+
+
+def test_long_words_are_taken_apart_in_short_runs():
+    sizes = [3, 150_000, 150_000, 400_000, 2, 100_000]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(["é" * n for n in sizes])], names=["rank", "word"])
+    found = list(words._left_without_each(iter([batch])))
+    assert max(part.num_rows for part in found) == 400_001
+    counts = Counter(rank for part in found for rank in part.column("rank").to_pylist())
+    assert [counts[i] for i in range(6)] == [n + 1 for n in sizes]
