@@ -21,8 +21,8 @@ import pyarrow as pa
 # longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 
-# Pre-tokens whose ids a Python worker remembers before it starts afresh (about
-# 100 bytes each). This only saves work; it changes no result.
+# Pre-tokens whose ids a Python worker remembers before it forgets those not in the texts at
+# hand (about 100 bytes each). This only saves work; it changes no result.
 REMEMBERED = 300_000
 
 # Pre-tokens that are tokenized as one text, which costs less than one by one.
@@ -117,6 +117,11 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def still_held(known: dict, words: list[str]) -> dict:
+    """What is ``known`` of ``words``; frequent words are in most texts and so aren't learnt again."""
+    return {word: known[word] for word in words if word in known}
+
+
 class PieceTable:
     """Token ids of distinct pre-tokens, remembered within a Python worker."""
 
@@ -132,7 +137,7 @@ class PieceTable:
     def counts(self, distinct: list[str]) -> np.ndarray:
         """The number of tokens of each pre-token; their ids aren't kept."""
         if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
+            self.pieces = still_held(self.pieces, distinct)
         new = [word for word in distinct if word not in self.pieces]
         self.pieces.update((word, last - first) for word, _, first, last in self._tokens(new))
         return np.array([self.pieces[word] for word in distinct], np.int64)
@@ -140,7 +145,7 @@ class PieceTable:
     def ids(self, distinct: list[str]) -> list[bytes]:
         """The ids of each pre-token, as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = still_held(self.known, distinct)
         new = [word for word in distinct if word not in self.known]
         of_run, as_bytes = None, b""
         for word, ids, first, last in self._tokens(new):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from keyfold.llm import packing, token_counts
+from keyfold.llm import packing, pretokens, token_counts
 from keyfold.llm.pretokens import vocabulary
 from tests.llm.rows import SCHEMA, crowded, documents, odd_documents
 
@@ -80,3 +80,14 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert token_counts.token_counts(docs, vocabulary(token_counts.VOCABULARY)).count() == 0
     assert packing.pack_documents(docs, vocabulary(packing.VOCABULARY)).count() == 0
+
+
+def test_words_at_hand_are_not_tokenized_again(monkeypatch):
+    monkeypatch.setattr(pretokens, "REMEMBERED", 2)
+    table, asked = pretokens.PieceTable(vocabulary(packing.VOCABULARY)), []
+    tokens = table._tokens
+    monkeypatch.setattr(table, "_tokens", lambda words: asked.append(words) or tokens(words))
+    first = table.ids([" the", " of", " house"])
+    assert table.ids([" the", " of", " tree"])[:2] == first[:2]
+    assert asked == [[" the", " of", " house"], [" tree"]]
+    assert set(table.known) == {" the", " of", " tree"}
