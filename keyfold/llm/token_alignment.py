@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.documents import read_documents
-from keyfold.llm.pretokens import FILLER, SLICE_BYTES, TOGETHER, joined_runs, pre_tokens, slices, vocabulary
+from keyfold.llm.pretokens import FILLER, SLICE_BYTES, TOGETHER, joined_runs, pre_tokens, slices, still_held, vocabulary
 from keyfold.session import cut_lineage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# Pre-tokens whose alignment a Python worker remembers before it starts afresh (about 500
-# bytes each). This only saves work; it changes no result.
+# Pre-tokens whose alignment a Python worker remembers before it forgets those not in the texts at
+# hand (about 500 bytes each). This only saves work; it changes no result.
 REMEMBERED = 150_000
 
 
@@ -91,7 +91,7 @@ class WordAligner:
 
     def __call__(self, words: list[str]) -> list[Aligned]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = still_held(self.known, words)
         new = [w for w in words if w not in self.known]
         # Every run starts with a blank: that of its first word, or of one put before punctuation.
         self._align([run if run[0][0] == " " else [FILLER, *run] for run in joined_runs(new)])
